@@ -7,11 +7,12 @@ is stored as text, whatever its shape; in ``parsed`` mode it is parsed against
 the 41-field item payload schema and stored as typed columns, and messages
 whose parsed ``_id`` is null are refused.
 
-Each micro-batch writes three things into the document table, each into the
-batch's own sub-folder so that a replay replaces rather than repeats:
-the kept messages (``changes``), the refused ones with their reason
-(``rejects``) and one row of counts (``stats``). The table's current rows are
-resolved from the changes by greatest offset per key (ties by partition).
+Each micro-batch is written, in one pass, into the batch's own sub-folder of
+the table's change log, so that a replay replaces rather than repeats it: kept
+messages under ``outcome=kept`` and refused ones, with their reason, under
+``outcome=refused`` (the rejects output). Per-batch counts are read back from
+the log. The table's current rows are resolved from the kept changes by
+greatest offset per key (ties by partition).
 
 With ``dedup_first`` the consumer keeps, per key, the first stored message
 instead: a streaming aggregation holds the smallest (offset, partition) per key
@@ -31,49 +32,12 @@ from docflow.operators.latest import first_per_key, latest_per_key
 from docflow.operators.rejects import parsed_message_reason, raw_message_reason
 from docflow.operators.reshape import decode_messages, parse_payload
 from docflow.sources.topic import DEFAULT_MAX_MESSAGES_PER_TRIGGER, KafkaTopic, MessageTable, read_topic
-from docflow.tables.document_table import CHANGES, REJECTS, STATS, DocumentTable
+from docflow.tables.document_table import CHANGES, DocumentTable
 
 RAW = "raw"
 PARSED = "parsed"
 MESSAGE_ORDER = ["offset", "partition"]
 
-REJECT_SCHEMA = T.StructType(
-    [
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("key", T.StringType()),
-        T.StructField("reason", T.StringType()),
-    ]
-)
-STATS_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("messages_read", T.LongType()),
-        T.StructField("messages_written", T.LongType()),
-    ]
-)
-
-
-def raw_change_schema() -> T.StructType:
-    return T.StructType(
-        [
-            T.StructField("partition", T.IntegerType()),
-            T.StructField("offset", T.LongType()),
-            T.StructField("key", T.StringType()),
-            T.StructField("value", T.StringType()),
-        ]
-    )
-
-
-def parsed_change_schema() -> T.StructType:
-    return T.StructType(
-        [
-            T.StructField("partition", T.IntegerType()),
-            T.StructField("offset", T.LongType()),
-            T.StructField("key", T.StringType()),
-        ]
-        + schemas.payload_schema().fields
-    )
 
 
 def classify_messages(messages: DataFrame, mode: str = RAW) -> DataFrame:
@@ -87,6 +51,21 @@ def classify_messages(messages: DataFrame, mode: str = RAW) -> DataFrame:
     return decoded.withColumn("reason", raw_message_reason(F.col("key"), F.col("value")))
 
 
+KEPT = "kept"
+REFUSED = "refused"
+
+
+def message_log(classified: DataFrame, mode: str = RAW) -> DataFrame:
+    """Every message of a batch with its ``outcome``: kept ones carry their document, refused ones a ``reason``."""
+    kept = F.col("reason").isNull()
+    outcome = F.when(kept, F.lit(KEPT)).otherwise(F.lit(REFUSED)).alias("outcome")
+    if mode == PARSED:
+        body = [F.when(kept, F.col(f"payload.{f.name}")).alias(f.name) for f in schemas.payload_schema().fields]
+    else:
+        body = [F.when(kept, F.col("value")).alias("value")]
+    return classified.select("partition", "offset", "key", *body, "reason", outcome)
+
+
 def kept_changes(classified: DataFrame, mode: str = RAW) -> DataFrame:
     """The messages the consumer stores, as change rows."""
     kept = classified.where(F.col("reason").isNull())
@@ -100,19 +79,12 @@ def refused(classified: DataFrame) -> DataFrame:
 
 
 def store_batch(table: DocumentTable, batch: DataFrame, batch_id: int, mode: str = RAW) -> None:
-    """Write one micro-batch of messages into the table: changes, rejects and counts."""
-    classified = classify_messages(batch, mode).persist()
-    try:
-        table.write_batch(kept_changes(classified, mode), CHANGES, batch_id)
-        table.write_batch(refused(classified), REJECTS, batch_id)
-        stats = classified.agg(
-            F.lit(batch_id).cast("long").alias("batch_id"),
-            F.count(F.lit(1)).alias("messages_read"),
-            F.count_if(F.col("reason").isNull()).alias("messages_written"),
-        )
-        table.write_batch(stats.coalesce(1), STATS, batch_id)
-    finally:
-        classified.unpersist()
+    """Write one micro-batch of messages into the table's change log, in one pass and one job.
+
+    Kept and refused messages land in ``outcome=kept`` and ``outcome=refused``
+    sub-folders of the batch's folder, so readers of either prune the other.
+    """
+    table.write_batch(message_log(classify_messages(batch, mode), mode), CHANGES, batch_id, partition_by=["outcome"])
 
 
 def start_consumer(spark: SparkSession, source: MessageTable | KafkaTopic, table: DocumentTable, checkpoint: str,
@@ -136,7 +108,8 @@ def start_consumer(spark: SparkSession, source: MessageTable | KafkaTopic, table
         )
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            table.write_batch(batch, CHANGES, batch_id)
+            rows = batch.withColumn("reason", F.lit(None).cast("string")).withColumn("outcome", F.lit(KEPT))
+            table.write_batch(rows, CHANGES, batch_id, partition_by=["outcome"])
 
         writer = firsts.writeStream.outputMode("update").foreachBatch(handle)
     else:
@@ -169,8 +142,28 @@ def consume_bounded(table: DocumentTable, messages: DataFrame, mode: str = RAW,
     store_batch(table, messages, batch_id, mode)
 
 
-def changes(table: DocumentTable, mode: str = RAW) -> DataFrame:
-    return table.read(CHANGES, parsed_change_schema() if mode == PARSED else raw_change_schema())
+def _log(table: DocumentTable, mode: str) -> DataFrame:
+    body = schemas.payload_schema().fields if mode == PARSED else [T.StructField("value", T.StringType())]
+    schema = T.StructType(
+        [
+            T.StructField("partition", T.IntegerType()),
+            T.StructField("offset", T.LongType()),
+            T.StructField("key", T.StringType()),
+            *body,
+            T.StructField("reason", T.StringType()),
+            T.StructField("batch_id", T.LongType()),
+            T.StructField("outcome", T.StringType()),
+        ]
+    )
+    return table.read_partitioned(CHANGES, schema)
+
+
+def changes(table: DocumentTable, mode: str = RAW, after_batch_id: int | None = None) -> DataFrame:
+    """Kept messages of the change log (only batches after ``after_batch_id`` when given)."""
+    log = _log(table, mode).where(F.col("outcome") == KEPT)
+    if after_batch_id is not None:
+        log = log.where(F.col("batch_id") > after_batch_id)
+    return log.drop("reason", "batch_id", "outcome")
 
 
 def current_documents(table: DocumentTable, mode: str = RAW, keep_first: bool = False) -> DataFrame:
@@ -185,8 +178,13 @@ def current_documents(table: DocumentTable, mode: str = RAW, keep_first: bool =
 
 
 def rejects(table: DocumentTable) -> DataFrame:
-    return table.read(REJECTS, REJECT_SCHEMA)
+    """Refused messages with their reason."""
+    return _log(table, RAW).where(F.col("outcome") == REFUSED).select("partition", "offset", "key", "reason")
 
 
 def batch_stats(table: DocumentTable) -> DataFrame:
-    return table.read(STATS, STATS_SCHEMA)
+    """Per micro-batch: messages read and messages kept (counted from the log's partition folders)."""
+    return _log(table, RAW).groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("messages_read"),
+        F.count_if(F.col("outcome") == KEPT).alias("messages_written"),
+    )

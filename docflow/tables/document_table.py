@@ -2,14 +2,15 @@
 
 A table is a folder with separate areas, each a set of Parquet files:
 
-* ``changes`` - documents written by the consumer stream, one sub-folder per
-  micro-batch (``batch_id=N``). A replayed micro-batch overwrites its own
-  sub-folder, so every change is stored exactly once however often a batch runs.
+* ``changes`` - the consumer's log, one sub-folder per micro-batch
+  (``batch_id=N``) split into ``outcome=kept`` (stored documents) and
+  ``outcome=refused`` (refused messages with their reason). A replayed
+  micro-batch overwrites its own sub-folder, so every message is logged exactly
+  once however often a batch runs; per-batch counts come from the log itself.
 * ``saves`` - documents saved by batch jobs, with the save's time and order.
 * ``snapshots`` - compacted tables (``version=N``), written beside, never over,
   the previous one.
-* ``rejects`` and ``stats`` - refused messages with their reason, and one row
-  of counts per consumer micro-batch.
+* ``rejects_saves`` - batch-saved rows refused for want of an id.
 
 The current table is not updated in place: a read resolves the latest change
 per id with ``max_by``, which Spark pre-aggregates before the shuffle. Streamed
@@ -27,8 +28,7 @@ from docflow.tables import fs
 CHANGES = "changes"
 SAVES = "saves"
 SNAPSHOTS = "snapshots"
-REJECTS = "rejects"
-STATS = "stats"
+SAVE_REJECTS = "rejects_saves"
 MARKER = "_document_table"
 
 
@@ -66,9 +66,12 @@ class DocumentTable:
     def area(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def write_batch(self, df: DataFrame, area: str, batch_id: int) -> None:
+    def write_batch(self, df: DataFrame, area: str, batch_id: int, partition_by: list[str] | None = None) -> None:
         """Write one micro-batch's rows to ``area``, replacing an earlier attempt of the same batch."""
-        df.write.mode("overwrite").parquet(f"{self.area(area)}/batch_id={batch_id}")
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.area(area)}/batch_id={batch_id}")
 
     def append(self, df: DataFrame, area: str) -> None:
         df.write.mode("append").parquet(self.area(area))
@@ -84,6 +87,13 @@ class DocumentTable:
     def read_snapshot(self, version: int, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.area(SNAPSHOTS)}/version={version}")
 
+    def read_partitioned(self, area: str, schema: T.StructType) -> DataFrame:
+        """Rows of ``area`` with its folder partition columns (named in ``schema``); empty when nothing was written."""
+        path = self.area(area)
+        if not fs.has_files(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
     def read(self, area: str, schema: T.StructType) -> DataFrame:
         """All rows of ``area`` with ``schema``; empty when nothing was written yet."""
         path = self.area(area)

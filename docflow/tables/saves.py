@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from docflow.functions.json import json_field_text
 from docflow.operators.latest import latest_per_key
-from docflow.tables.document_table import REJECTS, SAVES, DocumentTable
+from docflow.tables.document_table import SAVE_REJECTS, SAVES, DocumentTable
 
 SAVE_SCHEMA = T.StructType(
     [
@@ -47,7 +47,7 @@ def save_documents(table: DocumentTable, rows: DataFrame, id_col: Column, value_
     try:
         table.append(shaped.where(F.col("id").isNotNull()), SAVES)
         table.append(
-            shaped.where(F.col("id").isNull()).select("save_order", "value", F.lit(reject_reason).alias("reason")), REJECTS + "_saves"
+            shaped.where(F.col("id").isNull()).select("save_order", "value", F.lit(reject_reason).alias("reason")), SAVE_REJECTS
         )
     finally:
         shaped.unpersist()
@@ -72,4 +72,4 @@ def saved_documents(table: DocumentTable) -> DataFrame:
 
 
 def save_rejects(table: DocumentTable) -> DataFrame:
-    return table.read(REJECTS + "_saves", SAVE_REJECT_SCHEMA)
+    return table.read(SAVE_REJECTS, SAVE_REJECT_SCHEMA)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docflow.operators.latest import latest_per_key
-from docflow.streaming.consumer import RAW, current_documents
-from docflow.tables.document_table import CHANGES, DocumentTable
+from docflow.streaming.consumer import RAW, changes, current_documents
+from docflow.tables.document_table import DocumentTable
 from docflow.tables.saves import saved_documents
 
 SNAPSHOT_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
@@ -33,8 +33,7 @@ def write_snapshot(table: DocumentTable, version: int) -> DataFrame:
 
 def changes_since(table: DocumentTable, after_batch_id: int) -> DataFrame:
     """Raw changes of micro-batches after ``after_batch_id`` (older batch folders are pruned unread)."""
-    log = table.spark.read.parquet(table.area(CHANGES))
-    return log.where(F.col("batch_id") > after_batch_id).select("key", "value", "offset", "partition")
+    return changes(table, RAW, after_batch_id=after_batch_id).select("key", "value", "offset", "partition")
 
 
 def compact(table: DocumentTable, base_version: int, after_batch_id: int, new_version: int) -> DataFrame:
@@ -58,10 +57,7 @@ def scan_with_saves(table: DocumentTable) -> DataFrame:
         F.col("id").alias("_id"), "value", F.lit(SAVE).alias("origin"), F.lit(0).alias("layer"),
         "saved_at", "save_order", F.lit(None).cast("long").alias("offset"), F.lit(None).cast("int").alias("partition"),
     )
-    log = table.read(CHANGES, T.StructType([
-        T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
-        T.StructField("key", T.StringType()), T.StructField("value", T.StringType()),
-    ]))
+    log = changes(table, RAW)
     messages = log.select(
         F.col("key").alias("_id"), "value", F.lit(MESSAGE).alias("origin"), F.lit(1).alias("layer"),
         F.lit(None).cast("timestamp_ntz").alias("saved_at"), F.lit(None).cast("long").alias("save_order"),
