@@ -10,10 +10,16 @@ from docflow.streaming.publisher import start_publisher, table_stream
 from docflow.workspace import new_run_dir
 
 
-def publish_table(spark: SparkSession, tables_dir: str, table: str, key: str) -> DataFrame:
+# Messages per file of a publisher's topic: large files for write throughput. A consumer of such a
+# topic takes micro-batches of at least this many messages.
+PUBLISHED_RECORDS_PER_FILE = 100_000
+
+
+def publish_table(spark: SparkSession, tables_dir: str, table: str, key: str,
+                  records_per_file: int = PUBLISHED_RECORDS_PER_FILE) -> DataFrame:
     """Publish every row of ``table`` keyed by ``key`` with a bounded streaming run; returns the messages."""
     run = new_run_dir(spark, f"publish-{table}")
-    topic = MessageTable(f"{run}/topic")
+    topic = MessageTable(f"{run}/topic", records_per_file=records_per_file)
     stream = table_stream(spark, tables_dir, f"{table}.parquet")
     query = start_publisher(stream, key, topic, f"{run}/checkpoint", trigger={"availableNow": True})
     query.awaitTermination()

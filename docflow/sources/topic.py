@@ -76,10 +76,18 @@ def kafka_sink_options(topic: KafkaTopic) -> dict[str, str]:
 
 
 def files_per_trigger(table: MessageTable, max_messages_per_trigger: int | None) -> int | None:
-    """How many message files one micro-batch may take without exceeding the message cap."""
+    """How many message files one micro-batch may take without exceeding the message cap.
+
+    A cap smaller than the table's file size cannot be honoured by a file stream and is refused.
+    """
     if not max_messages_per_trigger:
         return None
-    return max(1, max_messages_per_trigger // table.records_per_file)
+    if max_messages_per_trigger < table.records_per_file:
+        raise ValueError(
+            f"cap of {max_messages_per_trigger} messages per batch is below the {table.records_per_file} "
+            f"messages per file of {table.path}"
+        )
+    return max_messages_per_trigger // table.records_per_file
 
 
 def read_topic(spark: SparkSession, source: MessageTable | KafkaTopic, streaming: bool = False,

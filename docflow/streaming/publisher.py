@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docflow.operators.reshape import keyed_envelope
+from docflow.functions.json import json_encode
 from docflow.sources.topic import KafkaTopic, MessageTable
 from docflow.streaming.producer import write_messages
 
@@ -34,8 +34,7 @@ def start_publisher(stream: DataFrame, key: str, target: MessageTable | KafkaTop
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         seq = batch.withColumn("_seq", F.monotonically_increasing_id())
-        messages = keyed_envelope(seq, key=key, fields=columns, keep=["_seq"])
-        write_messages(messages, target, batch_id, ["_seq"])
+        write_messages(seq, F.col(key), json_encode(*[F.col(c) for c in columns]), target, batch_id, ["_seq"])
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if trigger:

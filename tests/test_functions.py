@@ -70,3 +70,5 @@ def test_kafka_option_mapping():
     assert files_per_trigger(MessageTable("/x", records_per_file=1000), 1000) == 1
     assert files_per_trigger(MessageTable("/x", records_per_file=250), 1000) == 4
     assert files_per_trigger(MessageTable("/x", records_per_file=1000), None) is None
+    with pytest.raises(ValueError):
+        files_per_trigger(MessageTable("/x", records_per_file=5000), 1000)
