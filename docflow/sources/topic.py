@@ -42,7 +42,7 @@ class MessageTable:
 
     path: str
     topic: str = "items"
-    partitions: int = 8
+    partitions: int = 64
     records_per_file: int = DEFAULT_MAX_MESSAGES_PER_TRIGGER
 
 
