@@ -116,8 +116,3 @@ def read_topic(spark: SparkSession, source: MessageTable | KafkaTopic, streaming
         spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true").parquet(source.path)
         .select(*MESSAGE_COLUMNS)
     )
-
-
-def read_message_file(spark: SparkSession, path: str) -> DataFrame:
-    """A message table stored as Parquet file(s) at ``path``, as a bounded scan."""
-    return spark.read.parquet(path).select(*MESSAGE_COLUMNS)

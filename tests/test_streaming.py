@@ -4,7 +4,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from docflow.sources.topic import MESSAGE_SCHEMA, MessageTable
 from docflow.streaming import consumer as cons
@@ -120,3 +119,19 @@ def test_consumer_batches_respect_cap(spark, run):
     assert max(r["messages_read"] for r in stats) <= 3
     docs = _docs(table)
     assert {k: v["n"] for k, v in docs.items()} == {"k0": 16, "k1": 17, "k2": 18, "k3": 19}
+
+
+def test_command_line_jobs(spark, run):
+    from docflow.__main__ import main
+
+    landing = f"{local(run)}/landing"
+    land(landing, "items.csv", [record("1", "a"), record("2", "b"), record("1", "c")], 1_700_000_000)
+    main(["producer", "--landing", landing, "--topic", f"{run}/topic", "--checkpoint", f"{run}/p",
+          "--available-now"])
+    main(["consumer", "--topic", f"{run}/topic", "--table", f"{run}/table", "--checkpoint", f"{run}/c",
+          "--available-now", "--create-table", "--mode", "parsed"])
+    table = DocumentTable(spark, f"{run}/table")
+    got = {r["key"]: r["name"] for r in cons.current_documents(table, cons.PARSED).collect()}
+    assert got == {"1": "c", "2": "b"}
+    main(["backfill", "--landing", landing, "--output", f"{run}/backfill"])
+    assert sorted(r["_id"] for r in spark.read.parquet(f"{run}/backfill").collect()) == ["1", "2"]
