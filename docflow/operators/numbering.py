@@ -1,0 +1,33 @@
+"""A dense 0-based index over all rows of a DataFrame, in a given order or as read.
+
+This is ``zipWithIndex`` with DataFrame operations: each task's rows are
+counted (a table with one row per task, broadcast back), the counts are summed
+in task order, and a row's index is its task's base plus its place in the task.
+With ``order`` the rows are first range-partitioned and sorted by it, so the
+index follows the order and no task holds more than its share of rows, however
+skewed any key is. Without ``order`` the rows are spread round-robin, so every
+task takes an equal share of the work that follows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def index_rows(df: DataFrame, order: list[str] | None = None, out: str = "_n", slices: int | None = None) -> DataFrame:
+    """Add ``out``: each row's 0-based place among all rows (in ``order`` when given; it must be unique)."""
+    n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if order:
+        keys = [F.col(c) for c in order]
+        df = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    else:
+        df = df.repartition(n)
+    tagged = df.withColumn("_task", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id()).persist()
+    tasks = tagged.groupBy("_task").agg(F.count(F.lit(1)).alias("_count"), F.min("_mono").alias("_first"))
+    before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    bases = tasks.select("_task", "_first", F.coalesce(F.sum("_count").over(before), F.lit(0)).alias("_base"))
+    indexed = tagged.join(F.broadcast(bases), "_task")
+    return indexed.withColumn(out, F.col("_base") + F.col("_mono") - F.col("_first")).drop(
+        "_task", "_mono", "_first", "_base"
+    )

@@ -33,8 +33,7 @@ def start_publisher(stream: DataFrame, key: str, target: MessageTable | KafkaTop
     columns = list(stream.columns)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seq = batch.withColumn("_seq", F.monotonically_increasing_id())
-        write_messages(seq, F.col(key), json_encode(*[F.col(c) for c in columns]), target, batch_id, ["_seq"])
+        write_messages(batch, F.col(key), json_encode(*[F.col(c) for c in columns]), target, batch_id, [])
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if trigger:

@@ -1,0 +1,27 @@
+"""A dense row index equals row_number over the whole order, also when one key holds most rows."""
+
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from docflow.operators.numbering import index_rows
+
+
+def test_ordered_index_matches_row_number(spark):
+    # Made-up rows: key 0 holds about half of them, order values unique.
+    df = spark.range(0, 5000).select(
+        F.when(F.col("id") % 2 == 0, F.lit(0)).otherwise(F.col("id") % 7).cast("int").alias("g"),
+        ((F.col("id") * 7919) % 5003).alias("o"),
+    )
+    got = index_rows(df, ["g", "o"], slices=6)
+    want = df.withColumn("_n", F.row_number().over(Window.orderBy("g", "o")) - 1)
+    assert sorted(map(tuple, got.select("g", "o", "_n").collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_unordered_index_is_dense_and_unique(spark):
+    df = spark.range(0, 3000, numPartitions=7)
+    got = [r["_n"] for r in index_rows(df).collect()]
+    assert sorted(got) == list(range(3000))
+
+
+def test_empty_input(spark):
+    assert index_rows(spark.createDataFrame([], "g int, o long"), ["o"]).count() == 0
