@@ -28,6 +28,18 @@ def quarantined_records(spark: SparkSession, landing_dir: str) -> DataFrame:
     return record_rejects(typed_records(read_item_exports(spark, landing_dir), keep=["path"]))
 
 
+def landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Relative paths of every export file in the folder, empty files included.
+
+    Scans skip zero-byte files, so the list comes from the reader's file index
+    (the listing Spark plans every read of the folder from), not from a scan.
+    """
+    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", CSV_OPTIONS["pathGlobFilter"])
+    uris = reader.format("binaryFile").load(landing_dir).inputFiles()
+    listing = spark.createDataFrame([(u,) for u in uris], "uri string")
+    return listing.select(relative_path(spark, landing_dir, F.col("uri")).alias("path"))
+
+
 def file_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per landed file: its record count, how many were quarantined, and its distinct non-null ids."""
     records = typed_records(read_item_exports(spark, landing_dir), keep=["path"])
@@ -36,13 +48,7 @@ def file_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
         F.count_if(F.col("reason").isNotNull()).alias("rejected"),
         F.count_distinct(F.col(schemas.ID_COLUMN)).alias("distinct_ids"),
     )
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", CSV_OPTIONS["pathGlobFilter"])
-        .load(landing_dir)
-        .select(relative_path(spark, landing_dir).alias("path"))
-    )
+    files = landed_files(spark, landing_dir)
     return files.join(per_file, "path", "left").select(
         "path",
         F.coalesce("records", F.lit(0)).cast("long").alias("records"),

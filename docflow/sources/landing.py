@@ -59,13 +59,16 @@ def qualified_path(spark: SparkSession, path: str) -> str:
 
 def _decoded(uri: Column) -> Column:
     # File URIs escape spaces and non-ASCII as %XX but leave '+' alone; protect it from form decoding.
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    # An empty authority ("file:///x") is written as "file:/x", as Hadoop qualifies paths.
+    plain = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(plain, r"^([A-Za-z][A-Za-z0-9+.-]*):///", "$1:/")
 
 
-def relative_path(spark: SparkSession, root: str) -> Column:
-    """The path of each row's file relative to ``root``, decoded to plain text."""
+def relative_path(spark: SparkSession, root: str, uri: Column | None = None) -> Column:
+    """The path of a file (each row's own by default) relative to ``root``, decoded to plain text."""
     prefix = qualified_path(spark, root) + "/"
-    return F.substring(_decoded(F.col("_metadata.file_path")), len(prefix) + 1, 1 << 30)
+    source = F.col("_metadata.file_path") if uri is None else uri
+    return F.substring(_decoded(source), len(prefix) + 1, 1 << 30)
 
 
 def item_export_schema() -> T.StructType:
