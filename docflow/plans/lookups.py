@@ -15,17 +15,24 @@ from pyspark.sql import functions as F
 
 
 def _matchable(requests: DataFrame, id_col: str) -> F.Column:
-    return F.col(id_col).isNotNull() & (F.col(id_col) != F.lit(""))
+    return F.coalesce(F.col(id_col) != F.lit(""), F.lit(False))
 
 
 def lookup_documents(requests: DataFrame, documents: DataFrame, id_col: str = "item_id") -> DataFrame:
-    """One row per request: ``found`` and the stored ``value`` (null when not found)."""
+    """One row per request: ``found`` and the stored ``value`` (null when not found).
+
+    Null and empty ids never match, so they are answered without the join: sent
+    through the shuffle they would all hash to one partition.
+    """
     docs = documents.select(F.col("key").alias("_doc_key"), F.col("value").alias("_doc_value"))
-    req = requests.withColumn("_match", F.when(_matchable(requests, id_col), F.col(id_col)))
-    joined = req.join(docs, req["_match"] == docs["_doc_key"], "left")
-    return joined.select(
+    matchable = requests.where(_matchable(requests, id_col))
+    joined = matchable.join(docs, matchable[id_col] == docs["_doc_key"], "left").select(
         "request_id", id_col, F.col("_doc_key").isNotNull().alias("found"), F.col("_doc_value").alias("value")
     )
+    unmatchable = requests.where(~_matchable(requests, id_col)).select(
+        "request_id", id_col, F.lit(False).alias("found"), F.lit(None).cast("string").alias("value")
+    )
+    return joined.unionByName(unmatchable)
 
 
 def fetch_fields(requests: DataFrame, typed_documents: DataFrame, fields: list[tuple[str, str]],
