@@ -11,12 +11,21 @@ task takes an equal share of the work that follows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def index_rows(df: DataFrame, order: list[str] | None = None, out: str = "_n", slices: int | None = None) -> DataFrame:
-    """Add ``out``: each row's 0-based place among all rows (in ``order`` when given; it must be unique)."""
+@contextmanager
+def indexed_rows(df: DataFrame, order: list[str] | None = None, out: str = "_n",
+                 slices: int | None = None) -> Iterator[DataFrame]:
+    """Rows of ``df`` with ``out``: each row's 0-based place among all rows (in ``order`` when given; it must be unique).
+
+    The rows are cached while the block runs, so that counting and numbering
+    see the same placement; the cache is released when the block ends.
+    """
     n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if order:
         keys = [F.col(c) for c in order]
@@ -24,10 +33,13 @@ def index_rows(df: DataFrame, order: list[str] | None = None, out: str = "_n", s
     else:
         df = df.repartition(n)
     tagged = df.withColumn("_task", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id()).persist()
-    tasks = tagged.groupBy("_task").agg(F.count(F.lit(1)).alias("_count"), F.min("_mono").alias("_first"))
-    before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    bases = tasks.select("_task", "_first", F.coalesce(F.sum("_count").over(before), F.lit(0)).alias("_base"))
-    indexed = tagged.join(F.broadcast(bases), "_task")
-    return indexed.withColumn(out, F.col("_base") + F.col("_mono") - F.col("_first")).drop(
-        "_task", "_mono", "_first", "_base"
-    )
+    try:
+        tasks = tagged.groupBy("_task").agg(F.count(F.lit(1)).alias("_count"), F.min("_mono").alias("_first"))
+        before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+        bases = tasks.select("_task", "_first", F.coalesce(F.sum("_count").over(before), F.lit(0)).alias("_base"))
+        indexed = tagged.join(F.broadcast(bases), "_task")
+        yield indexed.withColumn(out, F.col("_base") + F.col("_mono") - F.col("_first")).drop(
+            "_task", "_mono", "_first", "_base"
+        )
+    finally:
+        tagged.unpersist()

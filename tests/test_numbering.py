@@ -3,7 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from docflow.operators.numbering import index_rows
+from docflow.operators.numbering import indexed_rows
 
 
 def test_ordered_index_matches_row_number(spark):
@@ -12,16 +12,19 @@ def test_ordered_index_matches_row_number(spark):
         F.when(F.col("id") % 2 == 0, F.lit(0)).otherwise(F.col("id") % 7).cast("int").alias("g"),
         ((F.col("id") * 7919) % 5003).alias("o"),
     )
-    got = index_rows(df, ["g", "o"], slices=6)
     want = df.withColumn("_n", F.row_number().over(Window.orderBy("g", "o")) - 1)
-    assert sorted(map(tuple, got.select("g", "o", "_n").collect())) == sorted(map(tuple, want.collect()))
+    with indexed_rows(df, ["g", "o"], slices=6) as got:
+        assert sorted(map(tuple, got.select("g", "o", "_n").collect())) == sorted(map(tuple, want.collect()))
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
 
 
 def test_unordered_index_is_dense_and_unique(spark):
     df = spark.range(0, 3000, numPartitions=7)
-    got = [r["_n"] for r in index_rows(df).collect()]
+    with indexed_rows(df) as indexed:
+        got = [r["_n"] for r in indexed.collect()]
     assert sorted(got) == list(range(3000))
 
 
 def test_empty_input(spark):
-    assert index_rows(spark.createDataFrame([], "g int, o long"), ["o"]).count() == 0
+    with indexed_rows(spark.createDataFrame([], "g int, o long"), ["o"]) as indexed:
+        assert indexed.count() == 0
