@@ -3,6 +3,7 @@
     python -m docflow producer --landing DIR --topic DIR --checkpoint DIR [--quarantine DIR]
     python -m docflow consumer --topic DIR --table DIR --checkpoint DIR [--mode raw|parsed]
     python -m docflow backfill --landing DIR [--mode raw|parsed] --output DIR
+    python -m docflow resolve --table DIR [--mode raw|parsed]
 
 Streaming jobs run until stopped; ``--available-now`` processes what is there and stops.
 Kafka is used instead of a message table when ``--kafka-servers`` is given (``--topic``
@@ -17,7 +18,7 @@ from pyspark.sql import SparkSession
 
 from docflow.plans.flows import backfill
 from docflow.sources.topic import DEFAULT_MAX_MESSAGES_PER_TRIGGER, KafkaTopic, MessageTable
-from docflow.streaming.consumer import start_consumer
+from docflow.streaming.consumer import start_consumer, write_resolved
 from docflow.streaming.producer import start_producer
 from docflow.tables.document_table import DocumentTable
 
@@ -31,7 +32,7 @@ def _topic(args) -> MessageTable | KafkaTopic:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="docflow")
     sub = parser.add_subparsers(dest="job", required=True)
-    for name in ("producer", "consumer", "backfill"):
+    for name in ("producer", "consumer", "backfill", "resolve"):
         p = sub.add_parser(name)
         p.add_argument("--landing")
         p.add_argument("--topic")
@@ -55,6 +56,9 @@ def main(argv: list[str] | None = None) -> None:
         table = DocumentTable.open(spark, args.table, create=args.create_table)
         query = start_consumer(spark, _topic(args), table, args.checkpoint, mode=args.mode,
                                max_messages_per_trigger=args.max_messages_per_trigger, trigger=trigger)
+    elif args.job == "resolve":
+        write_resolved(DocumentTable.open(spark, args.table), args.mode)
+        return
     else:
         backfill(spark, args.landing, args.mode).write.mode("errorifexists").parquet(args.output)
         return

@@ -32,7 +32,7 @@ from docflow.operators.latest import first_per_key, latest_per_key
 from docflow.operators.rejects import parsed_message_reason, raw_message_reason
 from docflow.operators.reshape import decode_messages, parse_payload
 from docflow.sources.topic import DEFAULT_MAX_MESSAGES_PER_TRIGGER, KafkaTopic, MessageTable, read_topic
-from docflow.tables.document_table import CHANGES, DocumentTable
+from docflow.tables.document_table import CHANGES, RESOLVED, DocumentTable
 
 RAW = "raw"
 PARSED = "parsed"
@@ -166,15 +166,54 @@ def changes(table: DocumentTable, mode: str = RAW, after_batch_id: int | None =
     return log.drop("reason", "batch_id", "outcome")
 
 
+def _resolved_schema(mode: str) -> T.StructType:
+    body = schemas.payload_schema().fields if mode == PARSED else [T.StructField("value", T.StringType())]
+    return T.StructType(
+        [T.StructField("key", T.StringType()), *body, T.StructField("offset", T.LongType()),
+         T.StructField("partition", T.IntegerType()), T.StructField("through_batch", T.LongType())]
+    )
+
+
+def write_resolved(table: DocumentTable, mode: str = RAW) -> int | None:
+    """Store the table resolved through its newest micro-batch as a new ``resolved`` version.
+
+    Rows keep their offset and partition, so a later read that overlays newer
+    batches on this copy resolves exactly as if it read the whole log. Returns
+    the batch id the copy runs through (None for an empty table).
+    """
+    batches = table.versions(CHANGES, "batch_id")
+    if not batches:
+        return None
+    through = batches[-1]
+    log = _log(table, mode).where((F.col("outcome") == KEPT) & (F.col("batch_id") <= through))
+    values = [c for c in log.columns if c not in ("key", "partition", "offset", "reason", "batch_id", "outcome")]
+    rows = latest_per_key(log, "key", MESSAGE_ORDER, values + ["offset", "partition"])
+    version = (table.versions(RESOLVED) or [-1])[-1] + 1
+    rows.withColumn("through_batch", F.lit(through).cast("long")).write.mode("errorifexists").parquet(
+        f"{table.area(RESOLVED)}/version={version}"
+    )
+    return through
+
+
 def current_documents(table: DocumentTable, mode: str = RAW, keep_first: bool = False) -> DataFrame:
     """The table's current rows: per key the change with the greatest (offset, partition).
 
-    With ``keep_first`` the smallest instead, for tables filled by a de-duplicating consumer.
+    When a resolved copy exists, only the batches after it are read from the
+    log. With ``keep_first`` the smallest instead, for tables filled by a
+    de-duplicating consumer.
     """
     log = changes(table, mode)
     values = [c for c in log.columns if c not in ("key", "partition", "offset")]
-    pick = first_per_key if keep_first else latest_per_key
-    return pick(log, "key", MESSAGE_ORDER, values)
+    if keep_first:
+        return first_per_key(log, "key", MESSAGE_ORDER, values)
+    versions = table.versions(RESOLVED)
+    if versions:
+        base = table.spark.read.schema(_resolved_schema(mode)).parquet(f"{table.area(RESOLVED)}/version={versions[-1]}")
+        through = base.select("through_batch").limit(1).collect()
+        if through:
+            tail = changes(table, mode, after_batch_id=through[0]["through_batch"])
+            log = base.drop("through_batch").unionByName(tail)
+    return latest_per_key(log, "key", MESSAGE_ORDER, values)
 
 
 def rejects(table: DocumentTable) -> DataFrame:

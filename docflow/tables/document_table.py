@@ -8,6 +8,9 @@ A table is a folder with separate areas, each a set of Parquet files:
   micro-batch overwrites its own sub-folder, so every message is logged exactly
   once however often a batch runs; per-batch counts come from the log itself.
 * ``saves`` - documents saved by batch jobs, with the save's time and order.
+* ``resolved`` - resolved copies of the table (``version=N``): one row per key
+  through a given micro-batch, with the row's offset, so that a read takes the
+  newest copy plus only the batches after it.
 * ``snapshots`` - compacted tables (``version=N``), written beside, never over,
   the previous one.
 * ``rejects_saves`` - batch-saved rows refused for want of an id.
@@ -28,6 +31,7 @@ from docflow.tables import fs
 CHANGES = "changes"
 SAVES = "saves"
 SNAPSHOTS = "snapshots"
+RESOLVED = "resolved"
 SAVE_REJECTS = "rejects_saves"
 MARKER = "_document_table"
 
@@ -94,6 +98,10 @@ class DocumentTable:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path)
 
+    def versions(self, area: str, name: str = "version") -> list[int]:
+        """The ``name=N`` sub-folder numbers of ``area``, ascending (a listing of folder names only)."""
+        return fs.child_numbers(self.spark, self.area(area), name)
+
     def read(self, area: str, schema: T.StructType) -> DataFrame:
         """All rows of ``area`` with ``schema``; empty when nothing was written yet."""
         path = self.area(area)

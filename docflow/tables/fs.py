@@ -32,3 +32,17 @@ def has_files(spark: SparkSession, path: str) -> bool:
         if not name.startswith(("_", ".")):
             return True
     return False
+
+
+def child_numbers(spark: SparkSession, path: str, name: str) -> list[int]:
+    """Numbers N of the ``name=N`` sub-folders of ``path`` that hold data, ascending; empty when none."""
+    if not exists(spark, path):
+        return []
+    fs, hpath = _fs_path(spark, path)
+    out = []
+    for status in fs.listStatus(hpath):
+        child = status.getPath().getName()
+        if status.isDirectory() and child.startswith(f"{name}=") and child[len(name) + 1:].isdigit():
+            if has_files(spark, status.getPath().toString()):
+                out.append(int(child[len(name) + 1:]))
+    return sorted(out)

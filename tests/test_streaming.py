@@ -133,5 +133,22 @@ def test_command_line_jobs(spark, run):
     table = DocumentTable(spark, f"{run}/table")
     got = {r["key"]: r["name"] for r in cons.current_documents(table, cons.PARSED).collect()}
     assert got == {"1": "c", "2": "b"}
+    main(["resolve", "--table", f"{run}/table", "--mode", "parsed"])
+    got = {r["key"]: r["name"] for r in cons.current_documents(table, cons.PARSED).collect()}
+    assert got == {"1": "c", "2": "b"}
     main(["backfill", "--landing", landing, "--output", f"{run}/backfill"])
     assert sorted(r["_id"] for r in spark.read.parquet(f"{run}/backfill").collect()) == ["1", "2"]
+
+
+def test_reads_overlay_new_batches_on_the_resolved_copy(spark, run):
+    table = DocumentTable.create(spark, f"{run}/table")
+    first = [("a", '{"_id":"a","n":1}', 0, 5), ("b", '{"_id":"b","n":1}', 1, 2), ("a", '{"_id":"a","n":0}', 0, 3)]
+    cons.consume_bounded(table, _messages(spark, first), batch_id=0)
+    assert cons.write_resolved(table) == 0
+    # A later batch: a newer "a", an older "b" that must not win, and a new key.
+    later = [("a", '{"_id":"a","n":2}', 0, 9), ("b", '{"_id":"b","n":0}', 1, 1), ("c", '{"_id":"c"}', 0, 10)]
+    cons.consume_bounded(table, _messages(spark, later), batch_id=1)
+    got = {r["key"]: json.loads(r["value"]) for r in cons.current_documents(table).collect()}
+    assert got == {"a": {"_id": "a", "n": 2}, "b": {"_id": "b", "n": 1}, "c": {"_id": "c"}}
+    assert cons.write_resolved(table) == 1
+    assert {r["key"] for r in cons.current_documents(table).collect()} == {"a", "b", "c"}
