@@ -19,12 +19,13 @@ JSON_WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-# Reader options: strict JSON text, no single quotes or unquoted names.
+# Reader options: strict JSON text - no single quotes, unquoted names, leading zeros, or NaN/Infinity.
 JSON_READ_OPTIONS = {
     "mode": "PERMISSIVE",
     "allowSingleQuotes": "false",
     "allowUnquotedFieldNames": "false",
     "allowNumericLeadingZeros": "false",
+    "allowNonNumericNumbers": "false",
 }
 
 

@@ -208,6 +208,10 @@ def _struct(v, names):
     return {c: _scalar(v.get(c), schemas.COLUMN_TYPES[c]) for c in names}
 
 
+def _reject_constant(name):
+    raise ValueError(f"{name} is not JSON")
+
+
 def parse_payload(text):
     """The 41 payload fields of a JSON text by the consumer's rules; all None when not one object."""
     fields = {c: None for c in schemas.PAYLOAD_SCALARS}
@@ -216,7 +220,7 @@ def parse_payload(text):
     if text is None:
         return fields
     try:
-        obj = json.loads(text)
+        obj = json.loads(text, parse_constant=_reject_constant)
     except ValueError:
         return fields
     if not isinstance(obj, dict):

@@ -78,10 +78,12 @@ def test_payload_cases(spark):
         '{"_id":"7","zzz":1}',
         "",
         None,
+        '{"_id":"9","SalePrice":"NaN"}',
     ]
     rows = [(b"k", None if v is None else v.encode(), "t", 0, i, None, 0) for i, v in enumerate(values)]
     parsed = {r["offset"]: r for r in parsed_payloads(spark.createDataFrame(rows, MESSAGE_SCHEMA)).collect()}
-    assert set(parsed) == set(range(8))
+    assert set(parsed) == {0, 1, 2, 3, 4, 5, 6, 7, 9}
+    assert (parsed[9]["_id"], parsed[9]["SalePrice"]) == ("9", None)
     assert (parsed[0]["_id"], parsed[0]["isPublished"], parsed[0]["RegularPrice"]) == ("1", 1, 2.0)
     assert parsed[0]["weightInLbs"] is None
     assert (parsed[1]["_id"], parsed[1]["isPublished"], parsed[1]["RegularPrice"], parsed[1]["IsFeatured"]) == (
