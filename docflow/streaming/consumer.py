@@ -37,7 +37,8 @@ from docflow.tables.document_table import CHANGES, RESOLVED, DocumentTable
 RAW = "raw"
 PARSED = "parsed"
 MESSAGE_ORDER = ["offset", "partition"]
-
+KEPT = "kept"
+REFUSED = "refused"
 
 
 def classify_messages(messages: DataFrame, mode: str = RAW) -> DataFrame:
@@ -51,10 +52,6 @@ def classify_messages(messages: DataFrame, mode: str = RAW) -> DataFrame:
     return decoded.withColumn("reason", raw_message_reason(F.col("key"), F.col("value")))
 
 
-KEPT = "kept"
-REFUSED = "refused"
-
-
 def message_log(classified: DataFrame, mode: str = RAW) -> DataFrame:
     """Every message of a batch with its ``outcome``: kept ones carry their document, refused ones a ``reason``."""
     kept = F.col("reason").isNull()

@@ -53,3 +53,26 @@ def test_feed_publisher(spark, sf001, odd_dir):
 
 def test_lineitem_publisher(spark, sf001):
     _check(spark, sf001, publishers.lineitem_publisher, "lineitem", "l_partkey")
+
+
+def test_publisher_returns_running_query(spark, sf001):
+    from docflow.sources.topic import MessageTable
+    from docflow.streaming.producer import read_published
+    from docflow.streaming.publisher import start_publisher, table_stream
+    from docflow.workspace import new_run_dir
+
+    run = new_run_dir(spark, "publisher-running")
+    topic = MessageTable(f"{run}/topic", records_per_file=100_000)
+    query = start_publisher(table_stream(spark, sf001, "product_feed.parquet"), "PRODUCTID", topic, f"{run}/ckpt",
+                            trigger={"processingTime": "1 second"})
+    try:
+        assert query.isActive
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert read_published(spark, topic).count() == pd.read_parquet(f"{sf001}/product_feed.parquet").shape[0]
+    # A restart from the same checkpoint publishes nothing twice.
+    again = start_publisher(table_stream(spark, sf001, "product_feed.parquet"), "PRODUCTID", topic, f"{run}/ckpt",
+                            trigger={"availableNow": True})
+    again.awaitTermination()
+    assert read_published(spark, topic).count() == pd.read_parquet(f"{sf001}/product_feed.parquet").shape[0]
