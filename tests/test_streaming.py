@@ -152,3 +152,20 @@ def test_reads_overlay_new_batches_on_the_resolved_copy(spark, run):
     assert got == {"a": {"_id": "a", "n": 2}, "b": {"_id": "b", "n": 1}, "c": {"_id": "c"}}
     assert cons.write_resolved(table) == 1
     assert {r["key"] for r in cons.current_documents(table).collect()} == {"a", "b", "c"}
+
+
+def test_producer_dedup_with_compacted_id_set(spark, run, monkeypatch):
+    from docflow.streaming import producer
+
+    monkeypatch.setattr(producer, "PUBLISHED_IDS_COMPACT_EVERY", 2)
+    landing = f"{local(run)}/landing"
+    topic = MessageTable(f"{run}/topic")
+    ckpt = f"{run}/ckpt"
+    waves = [[record("1", "a"), record("2", "b")], [record("1", "x"), record("3", "c")],
+             [record("2", "y"), record("4", "d")], [record("3", "z"), record("1", "w"), record("5", "e")]]
+    for i, lines in enumerate(waves):
+        land(landing, f"w{i}.csv", lines, 1_700_000_000 + 100 * i)
+        run_producer(spark, landing, topic, ckpt, dedup_first=True)
+    got = sorted((r["key"], json.loads(r["value"])["name"]) for r in read_published(spark, topic).collect())
+    assert got == [("1", "a"), ("2", "b"), ("3", "c"), ("4", "d"), ("5", "e")]
+    assert producer.fs.child_numbers(spark, producer.compacted_ids_dir(ckpt), "through") == [1, 3]
