@@ -3,13 +3,14 @@
 ``to_json`` writes nested JSON and leaves null fields out; empty structs are
 written as ``{}``. Timestamps are written with microseconds so that a decoded
 time equals the stored one. ``from_json`` parses against a fixed schema: fields
-match by exact name, absent fields and values of the wrong type are null, and
-text that is not one JSON object gives null in every field.
+match by exact name, absent fields and values of the wrong type are null (a
+text field takes strings, numbers and booleans), and text that is not one JSON
+object gives null in every field.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,11 +36,63 @@ def json_encode(*cols: Column | str) -> Column:
     return F.to_json(target, JSON_WRITE_OPTIONS)
 
 
+def _probe_schema(schema: T.StructType, probe: T.DataType) -> T.StructType:
+    """``schema`` with every text field retyped as ``probe`` (nested structs followed)."""
+    fields = []
+    for f in schema.fields:
+        if isinstance(f.dataType, T.StructType):
+            fields.append(T.StructField(f.name, _probe_schema(f.dataType, probe), True))
+        elif isinstance(f.dataType, T.StringType):
+            fields.append(T.StructField(f.name, probe, True))
+        else:
+            fields.append(T.StructField(f.name, f.dataType, True))
+    return T.StructType(fields)
+
+
+def text_fields_only(parsed: Column, text: Column, schema: T.StructType) -> Column:
+    """``parsed`` (a column already holding ``json_decode(text, schema)``) with every text field
+    that held a JSON object or array set to null.
+
+    Only text that starts like an object or array needs a second look; the two
+    probe parses sit inside the conditions, so they run for those rows alone.
+    ``parsed`` must be a column of its own (see ``parse_json_column``): Spark
+    does not inline an expensive expression referenced many times, so the main
+    parse runs once per row.
+    """
+    objects = F.from_json(text, _probe_schema(schema, T.StructType([])), JSON_READ_OPTIONS)
+    arrays = F.from_json(text, _probe_schema(schema, T.ArrayType(T.StringType())), JSON_READ_OPTIONS)
+
+    def rebuild(value: Column, obj: Column, arr: Column, st: T.StructType) -> Column:
+        out = []
+        for f in st.fields:
+            v = value[f.name]
+            if isinstance(f.dataType, T.StructType):
+                v = F.when(v.isNotNull(), rebuild(v, obj[f.name], arr[f.name], f.dataType))
+            elif isinstance(f.dataType, T.StringType):
+                # CASE WHEN evaluates a branch only when its condition is true, so the probes
+                # never run for null text or text that does not start like an object or array.
+                v = (
+                    F.when(v.startswith("{"), F.when(obj[f.name].isNull(), v))
+                    .when(v.startswith("["), F.when(arr[f.name].isNull(), v))
+                    .otherwise(v)
+                )
+            out.append(v.alias(f.name))
+        return F.struct(*out)
+
+    return F.when(parsed.isNotNull(), rebuild(parsed, objects, arrays, schema))
+
+
 def json_decode(text: Column, schema: T.StructType) -> Column:
-    """Parse JSON text against ``schema``; malformed text gives a struct of nulls, null text null."""
+    """Spark's parse of JSON text against ``schema``: malformed text gives a struct of nulls, null text null."""
     return F.from_json(text, schema, JSON_READ_OPTIONS)
 
 
-def json_field_text(text: Column, field: str) -> Column:
-    """A top-level field of a JSON object as text: strings unchanged, numbers as written."""
-    return json_decode(text, T.StructType([T.StructField(field, T.StringType(), True)]))[field]
+def parse_json_column(df: DataFrame, text: str, schema: T.StructType, out: str) -> DataFrame:
+    """Add ``out``: ``text`` parsed against ``schema`` by the strict rules.
+
+    Fields match by exact name; absent fields and values of the wrong type are
+    null; a text field takes a JSON string, number or boolean (numbers and
+    booleans as their text), while an object or array there is the wrong type.
+    """
+    parsed = df.withColumn(out, json_decode(F.col(text), schema))
+    return parsed.withColumn(out, text_fields_only(F.col(out), F.col(text), schema))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docflow import schemas
-from docflow.functions.json import json_decode, json_encode
+from docflow.functions.json import json_encode, parse_json_column
 from docflow.functions.messages import as_text
 
 
@@ -66,7 +66,7 @@ def decode_messages(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 def parse_payload(df: DataFrame, value: str = "value", alias: str = "payload") -> DataFrame:
     """Add the payload parsed from ``value`` against the 41-field item payload schema."""
-    return df.withColumn(alias, json_decode(F.col(value), schemas.payload_schema()))
+    return parse_json_column(df, value, schemas.payload_schema(), alias)
 
 
 def flatten_payload(df: DataFrame, payload: str = "payload", keep: list[str] | None = None) -> DataFrame:

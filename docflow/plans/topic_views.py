@@ -88,7 +88,7 @@ WITH docs AS (
   FROM topic_messages
 )
 SELECT "partition", "offset",
-       CASE WHEN json_type(doc) = 'OBJECT' AND coalesce(json_type(doc, '$._id'), 'NULL') <> 'NULL'
+       CASE WHEN json_type(doc) = 'OBJECT' AND coalesce(json_type(doc, '$._id'), 'NULL') NOT IN ('NULL', 'OBJECT', 'ARRAY')
             THEN 1 ELSE 0 END AS id_present
 FROM docs
 """
@@ -103,7 +103,7 @@ WITH m AS (
          CASE WHEN value IS NULL THEN 'null_value'
               WHEN NOT contains(value, '_id') THEN 'no_id_text'
               WHEN key IS NULL THEN 'null_key'
-              WHEN NOT (json_type(doc) = 'OBJECT' AND coalesce(json_type(doc, '$._id'), 'NULL') <> 'NULL')
+              WHEN NOT (json_type(doc) = 'OBJECT' AND coalesce(json_type(doc, '$._id'), 'NULL') NOT IN ('NULL', 'OBJECT', 'ARRAY'))
                    OR doc IS NULL THEN 'no_parsed_id'
          END AS reason
   FROM j

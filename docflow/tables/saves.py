@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docflow.functions.json import json_field_text
+from docflow.functions.json import parse_json_column
 from docflow.operators.latest import latest_per_key
 from docflow.tables.document_table import SAVE_REJECTS, SAVES, DocumentTable
 
@@ -60,8 +60,10 @@ def load_json_documents(table: DocumentTable, rows: DataFrame, body_col: Column,
     A body that is not one JSON object, or whose ``_id`` is absent or null, is refused.
     A string id is kept unchanged, a number as written.
     """
-    with_id = rows.withColumn("_doc_id", json_field_text(body_col, "_id"))
-    save_documents(table, with_id, F.col("_doc_id"), body_col, source_col, saved_at_col, order_col,
+    with_body = rows.withColumn("_body", body_col)
+    id_only = T.StructType([T.StructField("_id", T.StringType(), True)])
+    with_id = parse_json_column(with_body, "_body", id_only, "_parsed_id")
+    save_documents(table, with_id, F.col("_parsed_id._id"), F.col("_body"), source_col, saved_at_col, order_col,
                    reject_reason=NOT_A_DOCUMENT)
 
 

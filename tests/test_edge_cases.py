@@ -79,10 +79,16 @@ def test_payload_cases(spark):
         "",
         None,
         '{"_id":"9","SalePrice":"NaN"}',
+        '{"_id":"10","name":{"a":1},"options":{"attribute1":{"attribute1Name":["x"]}}}',
+        '{"_id":{"x":1},"name":"{not json"}',
+        '{"_id":"12","name":"[kept]","SKU":true,"Tags":12.50}',
     ]
     rows = [(b"k", None if v is None else v.encode(), "t", 0, i, None, 0) for i, v in enumerate(values)]
     parsed = {r["offset"]: r for r in parsed_payloads(spark.createDataFrame(rows, MESSAGE_SCHEMA)).collect()}
-    assert set(parsed) == {0, 1, 2, 3, 4, 5, 6, 7, 9}
+    assert set(parsed) == {0, 1, 2, 3, 4, 5, 6, 7, 9, 10, 11, 12}
+    assert (parsed[10]["_id"], parsed[10]["name"], parsed[10]["attribute1Name"]) == ("10", None, None)
+    assert (parsed[11]["_id"], parsed[11]["name"]) == (None, "{not json")
+    assert (parsed[12]["name"], parsed[12]["SKU"], parsed[12]["Tags"]) == ("[kept]", "true", "12.5")
     assert (parsed[9]["_id"], parsed[9]["SalePrice"]) == ("9", None)
     assert (parsed[0]["_id"], parsed[0]["isPublished"], parsed[0]["RegularPrice"]) == ("1", 1, 2.0)
     assert parsed[0]["weightInLbs"] is None
