@@ -10,6 +10,9 @@ object gives null in every field.
 
 from __future__ import annotations
 
+import json
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,37 +52,32 @@ def _probe_schema(schema: T.StructType, probe: T.DataType) -> T.StructType:
     return T.StructType(fields)
 
 
-def text_fields_only(parsed: Column, text: Column, schema: T.StructType) -> Column:
-    """``parsed`` (a column already holding ``json_decode(text, schema)``) with every text field
-    that held a JSON object or array set to null.
+def _text_fields(schema: T.StructType, prefix: str = "") -> list[str]:
+    """Dotted paths of every text field of ``schema``, nested structs followed."""
+    out = []
+    for f in schema.fields:
+        if isinstance(f.dataType, T.StructType):
+            out += _text_fields(f.dataType, f"{prefix}{f.name}.")
+        elif isinstance(f.dataType, T.StringType):
+            out.append(f"{prefix}{f.name}")
+    return out
+
 
-    Only text that starts like an object or array needs a second look; the two
-    probe parses sit inside the conditions, so they run for those rows alone.
-    ``parsed`` must be a column of its own (see ``parse_json_column``): Spark
-    does not inline an expensive expression referenced many times, so the main
-    parse runs once per row.
-    """
-    objects = F.from_json(text, _probe_schema(schema, T.StructType([])), JSON_READ_OPTIONS)
-    arrays = F.from_json(text, _probe_schema(schema, T.ArrayType(T.StringType())), JSON_READ_OPTIONS)
-
-    def rebuild(value: Column, obj: Column, arr: Column, st: T.StructType) -> Column:
-        out = []
-        for f in st.fields:
-            v = value[f.name]
-            if isinstance(f.dataType, T.StructType):
-                v = F.when(v.isNotNull(), rebuild(v, obj[f.name], arr[f.name], f.dataType))
-            elif isinstance(f.dataType, T.StringType):
-                # CASE WHEN evaluates a branch only when its condition is true, so the probes
-                # never run for null text or text that does not start like an object or array.
-                v = (
-                    F.when(v.startswith("{"), F.when(obj[f.name].isNull(), v))
-                    .when(v.startswith("["), F.when(arr[f.name].isNull(), v))
-                    .otherwise(v)
-                )
-            out.append(v.alias(f.name))
-        return F.struct(*out)
-
-    return F.when(parsed.isNotNull(), rebuild(parsed, objects, arrays, schema))
+def _rebuild(value: Column, objects: Column, arrays: Column, schema: T.StructType) -> Column:
+    """``value`` with each text field that the probes show held an object or array set to null."""
+    out = []
+    for f in schema.fields:
+        v = value[f.name]
+        if isinstance(f.dataType, T.StructType):
+            v = F.when(v.isNotNull(), _rebuild(v, objects[f.name], arrays[f.name], f.dataType))
+        elif isinstance(f.dataType, T.StringType):
+            v = (
+                F.when(v.startswith("{"), F.when(objects[f.name].isNull(), v))
+                .when(v.startswith("["), F.when(arrays[f.name].isNull(), v))
+                .otherwise(v)
+            )
+        out.append(v.alias(f.name))
+    return F.struct(*out)
 
 
 def json_decode(text: Column, schema: T.StructType) -> Column:
@@ -87,12 +85,49 @@ def json_decode(text: Column, schema: T.StructType) -> Column:
     return F.from_json(text, schema, JSON_READ_OPTIONS)
 
 
+def session_key(df: DataFrame) -> int:
+    """Identity of the JVM context behind ``df``: built expressions are only reused within it."""
+    try:
+        return id(df.sparkSession.sparkContext._jsc)
+    except Exception:
+        return 0
+
+
+@lru_cache(maxsize=64)
+def _parse_columns(text: str, schema_json: str, out: str, context: int) -> tuple[Column, Column, Column]:
+    """The parse, probe and fix-up expressions for one (text column, schema, output) - built once.
+
+    The expressions name their input columns, so a stream reuses them for every
+    micro-batch instead of rebuilding a few hundred expression objects each time.
+    """
+    schema = T.StructType.fromJson(json.loads(schema_json))
+    suspicious = F.lit(False)
+    for path in _text_fields(schema):
+        field = F.col(f"{out}.{path}")
+        suspicious = suspicious | F.coalesce(field.startswith("{") | field.startswith("["), F.lit(False))
+    probes = F.struct(
+        F.from_json(F.col(text), _probe_schema(schema, T.StructType([])), JSON_READ_OPTIONS).alias("objects"),
+        F.from_json(F.col(text), _probe_schema(schema, T.ArrayType(T.StringType())), JSON_READ_OPTIONS).alias("arrays"),
+    )
+    fixed = F.when(
+        F.col(out).isNotNull(), _rebuild(F.col(out), F.col("_probes.objects"), F.col("_probes.arrays"), schema)
+    )
+    return json_decode(F.col(text), schema), F.when(suspicious, probes), fixed
+
+
 def parse_json_column(df: DataFrame, text: str, schema: T.StructType, out: str) -> DataFrame:
     """Add ``out``: ``text`` parsed against ``schema`` by the strict rules.
 
     Fields match by exact name; absent fields and values of the wrong type are
     null; a text field takes a JSON string, number or boolean (numbers and
     booleans as their text), while an object or array there is the wrong type.
+
+    Spark's parse gives an object or array in a text field as its JSON text, so
+    rows where some text field starts with ``{`` or ``[`` are parsed once more
+    with text fields typed as a struct and as an array, to tell a real object or
+    array from a string that merely starts like one. Each parse sits in a column
+    of its own: Spark does not inline an expensive expression that is used many
+    times, so every row is parsed once and only those rows a second time.
     """
-    parsed = df.withColumn(out, json_decode(F.col(text), schema))
-    return parsed.withColumn(out, text_fields_only(F.col(out), F.col(text), schema))
+    parse, probes, fixed = _parse_columns(text, schema.json(), out, session_key(df))
+    return df.withColumn(out, parse).withColumn("_probes", probes).withColumn(out, fixed).drop("_probes")

@@ -22,12 +22,15 @@ keys whose first message changed are written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import lru_cache
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from docflow import schemas
+from docflow.functions.json import session_key
 from docflow.operators.latest import first_per_key, latest_per_key
 from docflow.operators.rejects import parsed_message_reason, raw_message_reason
 from docflow.operators.reshape import decode_messages, parse_payload
@@ -52,15 +55,20 @@ def classify_messages(messages: DataFrame, mode: str = RAW) -> DataFrame:
     return decoded.withColumn("reason", raw_message_reason(F.col("key"), F.col("value")))
 
 
-def message_log(classified: DataFrame, mode: str = RAW) -> DataFrame:
-    """Every message of a batch with its ``outcome``: kept ones carry their document, refused ones a ``reason``."""
+@lru_cache(maxsize=8)
+def _log_columns(mode: str, context: int) -> tuple[Column, ...]:
     kept = F.col("reason").isNull()
     outcome = F.when(kept, F.lit(KEPT)).otherwise(F.lit(REFUSED)).alias("outcome")
     if mode == PARSED:
         body = [F.when(kept, F.col(f"payload.{f.name}")).alias(f.name) for f in schemas.payload_schema().fields]
     else:
         body = [F.when(kept, F.col("value")).alias("value")]
-    return classified.select("partition", "offset", "key", *body, "reason", outcome)
+    return (F.col("partition"), F.col("offset"), F.col("key"), *body, F.col("reason"), outcome)
+
+
+def message_log(classified: DataFrame, mode: str = RAW) -> DataFrame:
+    """Every message of a batch with its ``outcome``: kept ones carry their document, refused ones a ``reason``."""
+    return classified.select(*_log_columns(mode, session_key(classified)))
 
 
 def kept_changes(classified: DataFrame, mode: str = RAW) -> DataFrame:
