@@ -11,12 +11,13 @@ object gives null in every field.
 from __future__ import annotations
 
 import json
-from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from docflow.functions.reuse import reused
+
 # Writer options: ISO-8601 date-times keeping microseconds.
 JSON_WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -85,16 +86,8 @@ def json_decode(text: Column, schema: T.StructType) -> Column:
     return F.from_json(text, schema, JSON_READ_OPTIONS)
 
 
-def session_key(df: DataFrame) -> int:
-    """Identity of the JVM context behind ``df``: built expressions are only reused within it."""
-    try:
-        return id(df.sparkSession.sparkContext._jsc)
-    except Exception:
-        return 0
-
-
-@lru_cache(maxsize=64)
-def _parse_columns(text: str, schema_json: str, out: str, context: int) -> tuple[Column, Column, Column]:
+@reused
+def _parse_columns(text: str, schema_json: str, out: str) -> tuple[Column, Column, Column]:
     """The parse, probe and fix-up expressions for one (text column, schema, output) - built once.
 
     The expressions name their input columns, so a stream reuses them for every
@@ -129,5 +122,5 @@ def parse_json_column(df: DataFrame, text: str, schema: T.StructType, out: str)
     of its own: Spark does not inline an expensive expression that is used many
     times, so every row is parsed once and only those rows a second time.
     """
-    parse, probes, fixed = _parse_columns(text, schema.json(), out, session_key(df))
+    parse, probes, fixed = _parse_columns(text, schema.json(), out)
     return df.withColumn(out, parse).withColumn("_probes", probes).withColumn(out, fixed).drop("_probes")

@@ -23,7 +23,7 @@ def typed_records(text_rows: DataFrame, keep: list[str] | None = None) -> DataFr
     keep = keep or []
     return text_rows.select(
         *typed_item_columns(),
-        record_reason(F.col("malformed")).alias("reason"),
+        record_reason("malformed").alias("reason"),
         *[F.col(c) for c in keep],
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from docflow.functions.messages import has_id_marker
+from docflow.functions.reuse import reused
 from docflow.functions.typing import bad_number_flag
 
 NULL_VALUE = "null_value"
@@ -36,10 +37,11 @@ def parsed_message_reason(key: Column, value: Column, parsed_id: Column) -> Colu
     return raw_message_reason(key, value).otherwise(F.when(parsed_id.isNull(), F.lit(NO_PARSED_ID)))
 
 
-def record_reason(malformed: Column, prefix: str = "") -> Column:
-    """Why a CSV record is quarantined: wrong field count, bad number, or missing ``_id``/``type``."""
+@reused
+def record_reason(malformed: str = "malformed", prefix: str = "") -> Column:
+    """Why a CSV record is quarantined: wrong field count (``malformed`` flag), bad number, or missing ``_id``/``type``."""
     return (
-        F.when(malformed, F.lit(FIELD_COUNT))
+        F.when(F.col(malformed), F.lit(FIELD_COUNT))
         .when(bad_number_flag(prefix), F.lit(BAD_NUMBER))
         .when(F.col(f"{prefix}_id").isNull() | F.col(f"{prefix}type").isNull(), F.lit(MISSING_ID))
     )

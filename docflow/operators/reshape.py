@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from docflow import schemas
 from docflow.functions.json import json_encode, parse_json_column
 from docflow.functions.messages import as_text
+from docflow.functions.reuse import reused
 
 
 def drop_columns(df: DataFrame, names: list[str] | None = None) -> DataFrame:
@@ -30,12 +31,13 @@ def options_struct() -> Column:
     ).alias("options")
 
 
-def document_columns() -> list[Column]:
+@reused
+def document_columns() -> tuple[Column, ...]:
     """The 35 document fields built from the typed record columns, in document order.
 
     ``dimension`` and ``options`` are never null, even when every field inside is.
     """
-    return [F.col(c) for c in schemas.DOCUMENT_SCALARS] + [dimension_struct(), options_struct()]
+    return tuple([F.col(c) for c in schemas.DOCUMENT_SCALARS] + [dimension_struct(), options_struct()])
 
 
 def nest_document(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -43,6 +45,12 @@ def nest_document(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return df.select(*document_columns(), *[F.col(c) for c in (keep or [])])
 
 
+@reused
+def document_json() -> Column:
+    """The item document (built from typed record columns) as one JSON object."""
+    return json_encode(*document_columns())
+
+
 def keyed_envelope(df: DataFrame, key: str = schemas.ID_COLUMN, fields: list[str] | None = None,
                    keep: list[str] | None = None) -> DataFrame:
     """Reduce rows to ``key`` (the key column as text) and ``value`` (the row as JSON).

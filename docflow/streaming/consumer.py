@@ -22,15 +22,13 @@ keys whose first message changed are written.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from docflow import schemas
-from docflow.functions.json import session_key
+from docflow.functions.reuse import reused
 from docflow.operators.latest import first_per_key, latest_per_key
 from docflow.operators.rejects import parsed_message_reason, raw_message_reason
 from docflow.operators.reshape import decode_messages, parse_payload
@@ -55,8 +53,8 @@ def classify_messages(messages: DataFrame, mode: str = RAW) -> DataFrame:
     return decoded.withColumn("reason", raw_message_reason(F.col("key"), F.col("value")))
 
 
-@lru_cache(maxsize=8)
-def _log_columns(mode: str, context: int) -> tuple[Column, ...]:
+@reused
+def _log_columns(mode: str) -> tuple[Column, ...]:
     kept = F.col("reason").isNull()
     outcome = F.when(kept, F.lit(KEPT)).otherwise(F.lit(REFUSED)).alias("outcome")
     if mode == PARSED:
@@ -68,7 +66,7 @@ def _log_columns(mode: str, context: int) -> tuple[Column, ...]:
 
 def message_log(classified: DataFrame, mode: str = RAW) -> DataFrame:
     """Every message of a batch with its ``outcome``: kept ones carry their document, refused ones a ``reason``."""
-    return classified.select(*_log_columns(mode, session_key(classified)))
+    return classified.select(*_log_columns(mode))
 
 
 def kept_changes(classified: DataFrame, mode: str = RAW) -> DataFrame:

@@ -72,3 +72,21 @@ def test_kafka_option_mapping():
     assert files_per_trigger(MessageTable("/x", records_per_file=1000), None) is None
     with pytest.raises(ValueError):
         files_per_trigger(MessageTable("/x", records_per_file=5000), 1000)
+
+
+def test_reused_expressions_serve_many_dataframes(spark):
+    from docflow.functions.reuse import reused
+    from docflow.functions.typing import typed_item_columns
+
+    assert typed_item_columns() is typed_item_columns()
+    calls = []
+
+    @reused
+    def doubled(name):
+        calls.append(name)
+        return (F.col(name) * 2).alias("d")
+
+    a = spark.range(3).select(doubled("id")).collect()
+    b = spark.range(5, 7).select(doubled("id")).collect()
+    assert [r["d"] for r in a] == [0, 2, 4] and [r["d"] for r in b] == [10, 12]
+    assert calls == ["id"]
