@@ -102,8 +102,12 @@ def _parse_columns(text: str, schema_json: str, out: str) -> tuple[Column, Colum
         F.from_json(F.col(text), _probe_schema(schema, T.StructType([])), JSON_READ_OPTIONS).alias("objects"),
         F.from_json(F.col(text), _probe_schema(schema, T.ArrayType(T.StringType())), JSON_READ_OPTIONS).alias("arrays"),
     )
+    # Spark parses the first JSON value and ignores what follows it; wrapped in brackets, text after
+    # the object makes an invalid array, so exactly one element means exactly one complete value.
+    complete = F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col(text), F.lit("]"))) == 1, F.lit(False))
     fixed = F.when(
-        F.col(out).isNotNull(), _rebuild(F.col(out), F.col("_probes.objects"), F.col("_probes.arrays"), schema)
+        F.col(out).isNotNull() & complete,
+        _rebuild(F.col(out), F.col("_probes.objects"), F.col("_probes.arrays"), schema),
     )
     return json_decode(F.col(text), schema), F.when(suspicious, probes), fixed
 
@@ -115,8 +119,10 @@ def parse_json_column(df: DataFrame, text: str, schema: T.StructType, out: str)
     null; a text field takes a JSON string, number or boolean (numbers and
     booleans as their text), while an object or array there is the wrong type.
 
-    Spark's parse gives an object or array in a text field as its JSON text, so
-    rows where some text field starts with ``{`` or ``[`` are parsed once more
+    Text holding anything after the first complete value is not one JSON
+    object and gives null. Spark's parse gives an object or array in a text
+    field as its JSON text, so rows where some text field starts with ``{`` or
+    ``[`` are parsed once more
     with text fields typed as a struct and as an array, to tell a real object or
     array from a string that merely starts like one. Each parse sits in a column
     of its own: Spark does not inline an expensive expression that is used many

@@ -82,10 +82,15 @@ def test_payload_cases(spark):
         '{"_id":"10","name":{"a":1},"options":{"attribute1":{"attribute1Name":["x"]}}}',
         '{"_id":{"x":1},"name":"{not json"}',
         '{"_id":"12","name":"[kept]","SKU":true,"Tags":12.50}',
+        '{"_id":"13"} x',
+        '{"_id":"14"}{"_id":"15"}',
+        '{"_id":"16","name":"} x"}  ',
     ]
     rows = [(b"k", None if v is None else v.encode(), "t", 0, i, None, 0) for i, v in enumerate(values)]
     parsed = {r["offset"]: r for r in parsed_payloads(spark.createDataFrame(rows, MESSAGE_SCHEMA)).collect()}
-    assert set(parsed) == {0, 1, 2, 3, 4, 5, 6, 7, 9, 10, 11, 12}
+    assert set(parsed) == {0, 1, 2, 3, 4, 5, 6, 7, 9, 10, 11, 12, 13, 14, 15}
+    assert (parsed[13]["_id"], parsed[14]["_id"]) == (None, None)
+    assert (parsed[15]["_id"], parsed[15]["name"]) == ("16", "} x")
     assert (parsed[10]["_id"], parsed[10]["name"], parsed[10]["attribute1Name"]) == ("10", None, None)
     assert (parsed[11]["_id"], parsed[11]["name"]) == (None, "{not json")
     assert (parsed[12]["name"], parsed[12]["SKU"], parsed[12]["Tags"]) == ("[kept]", "true", "12.5")
