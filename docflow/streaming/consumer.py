@@ -230,3 +230,14 @@ def batch_stats(table: DocumentTable) -> DataFrame:
         F.count(F.lit(1)).alias("messages_read"),
         F.count_if(F.col("outcome") == KEPT).alias("messages_written"),
     )
+
+
+def cap_report(table: DocumentTable, cap: int = DEFAULT_MAX_MESSAGES_PER_TRIGGER) -> DataFrame:
+    """One row over all micro-batches: messages read and kept, the largest batch, and whether each met ``cap``."""
+    stats = batch_stats(table)
+    return stats.agg(
+        F.coalesce(F.sum("messages_read"), F.lit(0)).cast("long").alias("messages_read"),
+        F.coalesce(F.sum("messages_written"), F.lit(0)).cast("long").alias("messages_written"),
+        F.coalesce(F.max("messages_read"), F.lit(0)).cast("long").alias("max_batch_read"),
+        F.coalesce(F.max("messages_read") <= F.lit(cap), F.lit(True)).alias("within_cap"),
+    )
