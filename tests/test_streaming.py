@@ -119,6 +119,9 @@ def test_consumer_batches_respect_cap(spark, run):
     assert max(r["messages_read"] for r in stats) <= 3
     docs = _docs(table)
     assert {k: v["n"] for k, v in docs.items()} == {"k0": 16, "k1": 17, "k2": 18, "k3": 19}
+    report = cons.cap_report(table, 3).first()
+    assert (report["messages_read"], report["messages_written"], report["max_batch_read"], report["within_cap"]) == (
+        20, 20, 3, True)
 
 
 def test_command_line_jobs(spark, run):
