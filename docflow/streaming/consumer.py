@@ -184,7 +184,7 @@ def write_resolved(table: DocumentTable, mode: str = RAW) -> int | None:
     batches on this copy resolves exactly as if it read the whole log. Returns
     the batch id the copy runs through (None for an empty table).
     """
-    batches = table.versions(CHANGES, "batch_id")
+    batches = table.versions(CHANGES, "batch_id", require_data=False)
     if not batches:
         return None
     through = batches[-1]

@@ -98,9 +98,9 @@ class DocumentTable:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path)
 
-    def versions(self, area: str, name: str = "version") -> list[int]:
-        """The ``name=N`` sub-folder numbers of ``area``, ascending (a listing of folder names only)."""
-        return fs.child_numbers(self.spark, self.area(area), name)
+    def versions(self, area: str, name: str = "version", require_data: bool = True) -> list[int]:
+        """The ``name=N`` sub-folder numbers of ``area``, ascending (only those holding data by default)."""
+        return fs.child_numbers(self.spark, self.area(area), name, require_data)
 
     def read(self, area: str, schema: T.StructType) -> DataFrame:
         """All rows of ``area`` with ``schema``; empty when nothing was written yet."""

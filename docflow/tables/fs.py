@@ -34,8 +34,11 @@ def has_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def child_numbers(spark: SparkSession, path: str, name: str) -> list[int]:
-    """Numbers N of the ``name=N`` sub-folders of ``path`` that hold data, ascending; empty when none."""
+def child_numbers(spark: SparkSession, path: str, name: str, require_data: bool = True) -> list[int]:
+    """Numbers N of the ``name=N`` sub-folders of ``path``, ascending; empty when none.
+
+    With ``require_data`` only folders holding a data file count (one listing per folder).
+    """
     if not exists(spark, path):
         return []
     fs, hpath = _fs_path(spark, path)
@@ -43,6 +46,6 @@ def child_numbers(spark: SparkSession, path: str, name: str) -> list[int]:
     for status in fs.listStatus(hpath):
         child = status.getPath().getName()
         if status.isDirectory() and child.startswith(f"{name}=") and child[len(name) + 1:].isdigit():
-            if has_files(spark, status.getPath().toString()):
+            if not require_data or has_files(spark, status.getPath().toString()):
                 out.append(int(child[len(name) + 1:]))
     return sorted(out)
