@@ -51,17 +51,15 @@ def compact(table: DocumentTable, base_version: int, after_batch_id: int, new_ve
 def scan_with_saves(table: DocumentTable) -> DataFrame:
     """Every current document: a streamed message when the id has one, else the latest batch save.
 
-    Streamed messages count as later than every save. Returns ``_id``, ``value`` and ``origin``.
+    Streamed messages count as later than every save. The message layer is the
+    table's current raw documents (read from the newest resolved copy and the
+    batches after it); per id it then overlays the latest save, so the final
+    aggregation sees at most two rows per id. Returns ``_id``, ``value`` and ``origin``.
     """
     saves = saved_documents(table).select(
-        F.col("id").alias("_id"), "value", F.lit(SAVE).alias("origin"), F.lit(0).alias("layer"),
-        "saved_at", "save_order", F.lit(None).cast("long").alias("offset"), F.lit(None).cast("int").alias("partition"),
+        F.col("id").alias("_id"), "value", F.lit(SAVE).alias("origin"), F.lit(0).alias("layer")
     )
-    log = changes(table, RAW)
-    messages = log.select(
-        F.col("key").alias("_id"), "value", F.lit(MESSAGE).alias("origin"), F.lit(1).alias("layer"),
-        F.lit(None).cast("timestamp_ntz").alias("saved_at"), F.lit(None).cast("long").alias("save_order"),
-        "offset", "partition",
+    messages = current_documents(table, RAW).select(
+        F.col("key").alias("_id"), "value", F.lit(MESSAGE).alias("origin"), F.lit(1).alias("layer")
     )
-    return latest_per_key(saves.unionByName(messages), "_id",
-                          ["layer", "saved_at", "save_order", "offset", "partition"], ["value", "origin"])
+    return latest_per_key(saves.unionByName(messages), "_id", ["layer"], ["value", "origin"])
