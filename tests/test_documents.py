@@ -79,6 +79,7 @@ def test_json_load_refuses_bodies_without_id(spark):
         (6, '{"_id":null}', "2026-03-01 00:00:05"),
         (7, '{"_id":"A","x":3}', "2026-03-01 00:00:06"),
         (8, '{"_id":"a","x":9}', "2026-03-01 00:00:06"),
+        (9, '{"_id":"a","x":10} trailing', "2026-03-01 00:00:07"),
     ]
     df = spark.createDataFrame(rows, "insert_id long, body string, ts string").withColumn(
         "inserted_at", F.col("ts").cast("timestamp_ntz"))
@@ -86,7 +87,7 @@ def test_json_load_refuses_bodies_without_id(spark):
     load_json_documents(table, df, F.col("body"), F.lit("shell"), F.col("inserted_at"), F.col("insert_id"))
     got = {r["id"]: json.loads(r["value"]) for r in saved_documents(table).collect()}
     assert got == {"a": {"_id": "a", "x": 9}, "7": {"_id": 7, "x": 2}, "A": {"_id": "A", "x": 3}}
-    assert sorted(r["save_order"] for r in save_rejects(table).collect()) == [3, 4, 5, 6]
+    assert sorted(r["save_order"] for r in save_rejects(table).collect()) == [3, 4, 5, 6, 9]
 
 
 def test_batch_save_requires_table_unless_created(spark):
@@ -97,3 +98,24 @@ def test_batch_save_requires_table_unless_created(spark):
     with pytest.raises(TableNotFoundError):
         DocumentTable.open(spark, path)
     assert DocumentTable.open(spark, path, create=True).exists()
+
+
+def test_compaction_writes_beside_the_previous_snapshot(spark):
+    from docflow.sources.topic import MESSAGE_SCHEMA
+    from docflow.streaming.consumer import consume_bounded
+    from docflow.tables.document_table import DocumentTable
+    from docflow.tables.snapshots import SNAPSHOT_SCHEMA, compact, write_snapshot
+    from docflow.workspace import new_run_dir
+
+    table = DocumentTable.create(spark, new_run_dir(spark, "compaction-test"))
+    old = [(b"a", b'{"_id":"a","v":1}', "t", 0, 5, None, 0), (b"b", b'{"_id":"b","v":1}', "t", 0, 6, None, 0)]
+    consume_bounded(table, spark.createDataFrame(old, MESSAGE_SCHEMA), batch_id=0)
+    write_snapshot(table, version=0)
+    # A change that arrives later but carries a smaller offset still replaces the snapshot's row.
+    new = [(b"a", b'{"_id":"a","v":2}', "t", 0, 3, None, 0)]
+    consume_bounded(table, spark.createDataFrame(new, MESSAGE_SCHEMA), batch_id=1)
+    got = {r["key"]: json.loads(r["value"])["v"] for r in compact(table, 0, 0, 1).collect()}
+    assert got == {"a": 2, "b": 1}
+    assert {r["key"] for r in table.read_snapshot(0, SNAPSHOT_SCHEMA).collect()} == {"a", "b"}
+    with pytest.raises(FileExistsError):
+        compact(table, 0, 0, 1)
