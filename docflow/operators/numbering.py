@@ -20,11 +20,14 @@ from pyspark.sql import functions as F
 
 @contextmanager
 def indexed_rows(df: DataFrame, order: list[str] | None = None, out: str = "_n",
-                 slices: int | None = None) -> Iterator[DataFrame]:
+                 slices: int | None = None) -> Iterator[tuple[DataFrame, int]]:
     """Rows of ``df`` with ``out``: each row's 0-based place among all rows (in ``order`` when given; it must be unique).
 
-    The rows are cached while the block runs, so that counting and numbering
-    see the same placement; the cache is released when the block ends.
+    Yields the indexed rows and their total count. The rows are cached while the
+    block runs, so that counting and numbering see the same placement; the
+    cache is released when the block ends. The per-task counts (one row per
+    task, at most ``slices`` rows) are brought to the driver and applied as a
+    literal lookup.
     """
     n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if order:
@@ -35,11 +38,15 @@ def indexed_rows(df: DataFrame, order: list[str] | None = None, out: str = "_n",
     tagged = df.withColumn("_task", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id()).persist()
     try:
         tasks = tagged.groupBy("_task").agg(F.count(F.lit(1)).alias("_count"), F.min("_mono").alias("_first"))
-        before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-        bases = tasks.select("_task", "_first", F.coalesce(F.sum("_count").over(before), F.lit(0)).alias("_base"))
-        indexed = tagged.join(F.broadcast(bases), "_task")
-        yield indexed.withColumn(out, F.col("_base") + F.col("_mono") - F.col("_first")).drop(
-            "_task", "_mono", "_first", "_base"
-        )
+        offsets, total = {}, 0
+        for row in sorted(tasks.collect(), key=lambda r: r["_task"]):
+            offsets[row["_task"]] = total - row["_first"]
+            total += row["_count"]
+        if offsets:
+            lookup = F.create_map(*[F.lit(v) for kv in offsets.items() for v in kv])
+            shift = F.element_at(lookup, F.col("_task"))
+        else:
+            shift = F.lit(0).cast("long")
+        yield tagged.withColumn(out, F.col("_mono") + shift).drop("_task", "_mono"), total
     finally:
         tagged.unpersist()

@@ -13,18 +13,19 @@ def test_ordered_index_matches_row_number(spark):
         ((F.col("id") * 7919) % 5003).alias("o"),
     )
     want = df.withColumn("_n", F.row_number().over(Window.orderBy("g", "o")) - 1)
-    with indexed_rows(df, ["g", "o"], slices=6) as got:
+    with indexed_rows(df, ["g", "o"], slices=6) as (got, total):
         assert sorted(map(tuple, got.select("g", "o", "_n").collect())) == sorted(map(tuple, want.collect()))
+        assert total == 5000
     assert not spark.sparkContext._jsc.getPersistentRDDs()
 
 
 def test_unordered_index_is_dense_and_unique(spark):
     df = spark.range(0, 3000, numPartitions=7)
-    with indexed_rows(df) as indexed:
+    with indexed_rows(df) as (indexed, _):
         got = [r["_n"] for r in indexed.collect()]
     assert sorted(got) == list(range(3000))
 
 
 def test_empty_input(spark):
-    with indexed_rows(spark.createDataFrame([], "g int, o long"), ["o"]) as indexed:
-        assert indexed.count() == 0
+    with indexed_rows(spark.createDataFrame([], "g int, o long"), ["o"]) as (indexed, total):
+        assert indexed.count() == 0 and total == 0
