@@ -141,6 +141,9 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the least id of each near-duplicate group; repeated rows of an id count once."""
-    kept = stored(near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct(), "kept-documents")
-    return docs.join(kept, "doc_id", "left_semi")
+    """The document with the least id of each near-duplicate group, and documents without an id.
+
+    Most documents stay, so the ids of those that go make the smaller side of the join.
+    """
+    copies = stored(near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct(), "copies")
+    return docs.join(copies, "doc_id", "left_anti")
