@@ -30,10 +30,10 @@ BLOCK_ROWS = 4_096
 _PACKED = "dimensions int, ids binary, vectors binary"
 
 
-def integer_vector(vector: Column, scale: int = SCALE) -> Column:
-    """floor(scale * x) of each component; null for a vector that is null or holds a null or non-finite component."""
+def integer_vector(vector: Column | str, scale: int = SCALE) -> Column:
+    """floor(scale * x) of each component; null for a vector that is null, empty or holds a null or non-finite component."""
     sound = F.forall(vector, lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
-    return F.when(sound, F.transform(vector, lambda x: F.floor(scale * x.cast("double")).cast("double")))
+    return F.when(sound & (F.size(vector) > 0), F.transform(vector, lambda x: F.floor(scale * x.cast("double")).cast("double")))
 
 
 def _packed(vectors: DataFrame) -> DataFrame:

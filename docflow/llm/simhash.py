@@ -84,6 +84,7 @@ def _grouped_bits(bits: np.ndarray, parts: int) -> list[list[int]]:
 def search_plan(sample: np.ndarray, total: int, most_bits: int = MOST_BITS) -> list[tuple[list[int], int]]:
     """Parts as (bits, threshold) with the least estimated work to link ``total`` fingerprints like those in ``sample``."""
     bits = np.unpackbits(sample.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="big")[:, ::-1].astype(np.float32)
+    total = max(1, total)
     best: tuple[float, list[tuple[list[int], int]]] = (np.inf, [])
     for parts in range(1, most_bits + 2):
         plans = {0: (0.0, [])}  # thresholds given out so far, each plus one -> cost and parts

@@ -54,9 +54,11 @@ def page_text(html: Column) -> Column:
     """Readable text of an HTML page: a line for each block element, without scripts, styles, comments and tags."""
     text = F.regexp_replace(html, _HIDDEN, "")
     text = F.regexp_replace(F.regexp_replace(text, _BLOCK, "\n"), "<[^>]*>", "")
+    plain = text
     for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&nbsp;", " "), ("&amp;", "&")):
-        text = F.replace(text, F.lit(entity), F.lit(char))
-    return F.trim(F.regexp_replace(text, r"[ \t\r]*\n\s*", "\n"), F.lit("\n"))
+        plain = F.replace(plain, F.lit(entity), F.lit(char))
+    text = F.when(F.contains(text, F.lit("&")), plain).otherwise(text)
+    return F.array_join(F.filter(F.transform(F.split(text, "\n"), F.trim), lambda line: line != ""), "\n")
 
 
 def page_host(url: Column) -> Column:

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
 _BASE = 0x9E3779B97F4A7C15

@@ -82,9 +82,10 @@ class WordTransducer:
     def _clear(self) -> None:
         self.states = [("", (None,), (0,))]
         self.numbers = {self.states[0]: 0}
-        self.next = np.full((4096, self.width), -1, np.int32)
-        self.change = np.zeros((4096, self.width), np.int8)
-        self.last = np.zeros((4096, self.width), np.uint16)
+        # Pages of these tables take memory once a state in them is compiled.
+        self.next = np.zeros((2 * STATES, self.width), np.int32)  # number of the next state plus one; 0: not compiled
+        self.change = np.zeros((2 * STATES, self.width), np.int8)
+        self.last = np.zeros((2 * STATES, self.width), np.uint16)
 
     def merged(self, word: str) -> list[str]:
         """Encoding of ``word`` by merging the pair of lowest rank again and again."""
@@ -118,10 +119,10 @@ class WordTransducer:
             number = self.numbers[following] = len(self.states)
             self.states.append(following)
             if number == len(self.next):
-                self.next = np.concatenate((self.next, np.full_like(self.next, -1)))
+                self.next = np.concatenate((self.next, np.zeros_like(self.next)))
                 self.change = np.concatenate((self.change, np.zeros_like(self.change)))
                 self.last = np.concatenate((self.last, np.zeros_like(self.last)))
-        self.next[state, column], self.change[state, column], self.last[state, column] = number, change, self.ids[token]
+        self.next[state, column], self.change[state, column], self.last[state, column] = number + 1, change, self.ids[token]
 
     def _run(self, columns: np.ndarray, begins: np.ndarray, ends: np.ndarray, states: np.ndarray, change: np.ndarray, last: np.ndarray | None) -> np.ndarray:
         """Run all spans of letters side by side from ``states``, note what they emit, and return the exit states."""
@@ -132,14 +133,14 @@ class WordTransducer:
             at = begins[:n] + k
             cells = states[:n] * self.width + columns[at]
             following = self.next.reshape(-1)[cells]
-            if following.min() < 0:
-                for cell in np.unique(cells[following < 0]).tolist():
+            if not following.all():
+                for cell in np.unique(cells[following == 0]).tolist():
                     self._compile(*divmod(cell, self.width))
                 following = self.next.reshape(-1)[cells]
             change[at] = self.change.reshape(-1)[cells]
             if last is not None:
                 last[at] = self.last.reshape(-1)[cells]
-            states[:n] = following
+            states[:n] = following - 1
         out = np.empty_like(states)
         out[order] = states
         return out
