@@ -45,9 +45,11 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "true",
     "columnNameOfCorruptRecord": CORRUPT_COLUMN,
     "recursiveFileLookup": "true",
-    "pathGlobFilter": "*.[cC][sS][vV]",
 }
 
+#: A file stream skips files this much older than the newest it has seen; exports may arrive with old dates.
+MAX_FILE_AGE = "36500d"
+
 
 def qualified_path(spark: SparkSession, path: str) -> str:
     """The fully qualified URI of ``path`` as Spark reports it in ``_metadata.file_path``."""
@@ -87,6 +89,8 @@ def read_item_exports(spark: SparkSession, landing_dir: str, streaming: bool = F
     """
     options = dict(CSV_OPTIONS)
     options["ignoreMissingFiles"] = "true" if ignore_missing_files else "false"
+    if streaming:
+        options["maxFileAge"] = MAX_FILE_AGE
     if streaming and max_files_per_trigger:
         options["maxFilesPerTrigger"] = str(max_files_per_trigger)
     options.update(extra_options or {})

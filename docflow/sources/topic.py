@@ -19,6 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from docflow.sources.landing import MAX_FILE_AGE
+
 MESSAGE_SCHEMA = T.StructType(
     [
         T.StructField("key", T.BinaryType(), True),
@@ -105,6 +107,7 @@ def read_topic(spark: SparkSession, source: MessageTable | KafkaTopic, streaming
         reader = (
             spark.readStream.schema(MESSAGE_SCHEMA)
             .option("latestFirst", "false")
+            .option("maxFileAge", MAX_FILE_AGE)
             .option("ignoreMissingFiles", "false" if fail_on_data_loss else "true")
             .option("recursiveFileLookup", "true")
         )

@@ -34,6 +34,7 @@ from docflow.operators.rejects import parsed_message_reason, raw_message_reason
 from docflow.operators.reshape import decode_messages, parse_payload
 from docflow.sources.topic import DEFAULT_MAX_MESSAGES_PER_TRIGGER, KafkaTopic, MessageTable, read_topic
 from docflow.tables.document_table import CHANGES, RESOLVED, DocumentTable
+from docflow.tables.fs import exists
 
 RAW = "raw"
 PARSED = "parsed"
@@ -178,13 +179,15 @@ def _resolved_schema(mode: str) -> T.StructType:
 
 
 def write_resolved(table: DocumentTable, mode: str = RAW) -> int | None:
-    """Store the table resolved through its newest micro-batch as a new ``resolved`` version.
+    """Store the table resolved through its newest finished micro-batch as a new ``resolved`` version.
 
     Rows keep their offset and partition, so a later read that overlays newer
     batches on this copy resolves exactly as if it read the whole log. Returns
     the batch id the copy runs through (None for an empty table).
     """
     batches = table.versions(CHANGES, "batch_id", require_data=False)
+    while batches and not exists(table.spark, f"{table.area(CHANGES)}/batch_id={batches[-1]}/_SUCCESS"):
+        batches.pop()  # a running consumer is still writing it
     if not batches:
         return None
     through = batches[-1]

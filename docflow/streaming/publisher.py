@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docflow.functions.json import json_encode
+from docflow.sources.landing import MAX_FILE_AGE
 from docflow.sources.topic import KafkaTopic, MessageTable
 from docflow.streaming.producer import write_messages
+from docflow.tables.fs import is_folder
 
 
 def table_stream(spark: SparkSession, folder: str, file_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet table in ``folder`` (files matching ``file_glob``) read as a stream of its rows."""
+    """A Parquet table in ``folder`` read as a stream of its rows: one file, or a folder of part files, named ``file_glob``."""
+    if is_folder(spark, f"{folder}/{file_glob}"):
+        folder, file_glob = f"{folder}/{file_glob}", "*"
     schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
