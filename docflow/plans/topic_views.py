@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docflow import schemas
+from docflow.functions.json import parse_json_column
 from docflow.functions.messages import as_text, has_id_marker, null_flag
 from docflow.operators.reshape import decode_messages, parse_payload, payload_flat_view
 from docflow.plans.tables import read_table
@@ -39,7 +41,9 @@ def parsed_payloads(messages: DataFrame) -> DataFrame:
 
 def id_flags(messages: DataFrame) -> DataFrame:
     """Per message 1 when its parsed payload carries an ``_id``, else 0."""
-    parsed = parse_payload(decode_messages(messages, keep=["partition", "offset"]))
+    id_only = T.StructType([f for f in schemas.payload_schema().fields if f.name == schemas.ID_COLUMN])
+    decoded = decode_messages(messages, keep=["partition", "offset"])
+    parsed = parse_json_column(decoded, "value", id_only, "payload")
     return parsed.select("partition", "offset", null_flag(F.col(f"payload.{schemas.ID_COLUMN}")).alias("id_present"))
 
 

@@ -1,8 +1,12 @@
 """Keyed message topics: a Kafka topic, or a Parquet message table.
 
 Both routes yield Kafka's source columns (``key`` and ``value`` as bytes,
-``topic``, ``partition``, ``offset``, ``timestamp``, ``timestampType``), so the
-consumer code is the same for either.
+``topic``, ``partition``, ``offset``, ``timestamp``, ``timestampType``,
+``headers``), so the consumer code is the same for either.
+
+A message may carry its record's place among all records in the header
+``record_order``: text that sorts as the records do. A consumer then finds the
+latest record in whatever order messages were published.
 
 A message table is a folder of Parquet files written by
 ``docflow.streaming.producer`` (or any writer with the same columns), one
@@ -16,7 +20,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docflow.sources.landing import MAX_FILE_AGE
@@ -33,6 +38,9 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
+HEADERS_TYPE = T.ArrayType(T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())]))
+STORED_SCHEMA = T.StructType([*MESSAGE_SCHEMA.fields, T.StructField("headers", HEADERS_TYPE, True)])
+RECORD_ORDER_HEADER = "record_order"
 
 # The consumer's batch cap: at most this many messages per micro-batch.
 DEFAULT_MAX_MESSAGES_PER_TRIGGER = 1000
@@ -65,6 +73,7 @@ def kafka_source_options(topic: KafkaTopic, max_messages_per_trigger: int | None
         "subscribe": topic.topic,
         "startingOffsets": starting_offsets,
         "failOnDataLoss": "true" if fail_on_data_loss else "false",
+        "includeHeaders": "true",
     }
     if max_messages_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(max_messages_per_trigger)
@@ -77,6 +86,21 @@ def kafka_sink_options(topic: KafkaTopic) -> dict[str, str]:
     return {"kafka.bootstrap.servers": topic.bootstrap_servers, "topic": topic.topic, **dict(topic.client_options)}
 
 
+def order_headers(order: Column | None) -> Column:
+    """Message headers that carry a record's sortable ``order`` text; null without one."""
+    if order is None:
+        return F.lit(None).cast(HEADERS_TYPE)
+    return F.array(F.struct(F.lit(RECORD_ORDER_HEADER).alias("key"), order.cast("binary").alias("value")))
+
+
+def carried_order(messages: DataFrame) -> Column:
+    """The ``record_order`` header of each message as text, null where it has none."""
+    if "headers" not in messages.columns:
+        return F.lit(None).cast("string")
+    mine = F.filter("headers", lambda h: h["key"] == RECORD_ORDER_HEADER)
+    return F.get(mine, F.lit(0))["value"].cast("string")
+
+
 def files_per_trigger(table: MessageTable, max_messages_per_trigger: int | None) -> int | None:
     """How many message files one micro-batch may take without exceeding the message cap.
 
@@ -102,10 +126,10 @@ def read_topic(spark: SparkSession, source: MessageTable | KafkaTopic, streaming
                                     fail_on_data_loss=fail_on_data_loss)
         if not streaming:
             opts["endingOffsets"] = "latest"
-        return reader.format("kafka").options(**opts).load().select(*MESSAGE_COLUMNS)
+        return reader.format("kafka").options(**opts).load().select(*MESSAGE_COLUMNS, "headers")
     if streaming:
         reader = (
-            spark.readStream.schema(MESSAGE_SCHEMA)
+            spark.readStream.schema(STORED_SCHEMA)
             .option("latestFirst", "false")
             .option("maxFileAge", MAX_FILE_AGE)
             .option("ignoreMissingFiles", "false" if fail_on_data_loss else "true")
@@ -114,8 +138,5 @@ def read_topic(spark: SparkSession, source: MessageTable | KafkaTopic, streaming
         n = files_per_trigger(source, max_messages_per_trigger)
         if n:
             reader = reader.option("maxFilesPerTrigger", str(n))
-        return reader.parquet(source.path).select(*MESSAGE_COLUMNS)
-    return (
-        spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true").parquet(source.path)
-        .select(*MESSAGE_COLUMNS)
-    )
+        return reader.parquet(source.path)
+    return spark.read.schema(STORED_SCHEMA).option("recursiveFileLookup", "true").parquet(source.path)

@@ -12,12 +12,14 @@ the table's change log, so that a replay replaces rather than repeats it: kept
 messages under ``outcome=kept`` and refused ones, with their reason, under
 ``outcome=refused`` (the rejects output). Per-batch counts are read back from
 the log. The table's current rows are resolved from the kept changes by
-greatest offset per key (ties by partition).
+greatest record order per key, where messages carry one in their headers, then
+by greatest offset (ties by partition).
 
 With ``dedup_first`` the consumer keeps, per key, the first stored message
 instead: a streaming aggregation holds the smallest (offset, partition) per key
 in the state store, so it survives restarts through the checkpoint, and only
-keys whose first message changed are written.
+keys whose first message changed are written. Refused messages pass through the
+same aggregation, each as a group of its own, and are logged once.
 """
 
 from __future__ import annotations
@@ -32,20 +34,21 @@ from docflow.functions.reuse import reused
 from docflow.operators.latest import first_per_key, latest_per_key
 from docflow.operators.rejects import parsed_message_reason, raw_message_reason
 from docflow.operators.reshape import decode_messages, parse_payload
-from docflow.sources.topic import DEFAULT_MAX_MESSAGES_PER_TRIGGER, KafkaTopic, MessageTable, read_topic
+from docflow.sources.topic import DEFAULT_MAX_MESSAGES_PER_TRIGGER, KafkaTopic, MessageTable, carried_order, read_topic
 from docflow.tables.document_table import CHANGES, RESOLVED, DocumentTable
 from docflow.tables.fs import exists
 
 RAW = "raw"
 PARSED = "parsed"
-MESSAGE_ORDER = ["offset", "partition"]
+MESSAGE_ORDER = ["record_order", "offset", "partition"]
 KEPT = "kept"
 REFUSED = "refused"
 
 
 def classify_messages(messages: DataFrame, mode: str = RAW) -> DataFrame:
     """Decoded messages with the consumer's refusal ``reason`` (null when kept); parsed mode adds ``payload``."""
-    decoded = decode_messages(messages, keep=["partition", "offset"])
+    ordered = messages.withColumn("record_order", carried_order(messages))
+    decoded = decode_messages(ordered, keep=MESSAGE_ORDER)
     if mode == PARSED:
         parsed = parse_payload(decoded)
         return parsed.withColumn(
@@ -62,7 +65,7 @@ def _log_columns(mode: str) -> tuple[Column, ...]:
         body = [F.when(kept, F.col(f"payload.{f.name}")).alias(f.name) for f in schemas.payload_schema().fields]
     else:
         body = [F.when(kept, F.col("value")).alias("value")]
-    return (F.col("partition"), F.col("offset"), F.col("key"), *body, F.col("reason"), outcome)
+    return (*[F.col(c) for c in MESSAGE_ORDER], F.col("key"), *body, F.col("reason"), outcome)
 
 
 def message_log(classified: DataFrame, mode: str = RAW) -> DataFrame:
@@ -70,14 +73,6 @@ def message_log(classified: DataFrame, mode: str = RAW) -> DataFrame:
     return classified.select(*_log_columns(mode))
 
 
-def kept_changes(classified: DataFrame, mode: str = RAW) -> DataFrame:
-    """The messages the consumer stores, as change rows."""
-    kept = classified.where(F.col("reason").isNull())
-    if mode == PARSED:
-        return kept.select("partition", "offset", "key", "payload.*")
-    return kept.select("partition", "offset", "key", "value")
-
-
 def refused(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select("partition", "offset", "key", "reason")
 
@@ -103,17 +98,16 @@ def start_consumer(spark: SparkSession, source: MessageTable | KafkaTopic, table
     stream = read_topic(spark, source, streaming=True, max_messages_per_trigger=max_messages_per_trigger,
                         fail_on_data_loss=fail_on_data_loss)
     if dedup_first:
-        classified = classify_messages(stream, mode)
+        log = message_log(classify_messages(stream, mode), mode)
+        itself = F.when(F.col("outcome") == REFUSED, F.struct("partition", "offset"))
         firsts = (
-            kept_changes(classified, mode)
-            .groupBy("key")
+            log.groupBy("key", "outcome", itself.alias("refused_message"))
             .agg(F.min(F.struct(*[F.col(c) for c in MESSAGE_ORDER], F.struct("*").alias("row"))).alias("first"))
             .select("first.row.*")
         )
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            rows = batch.withColumn("reason", F.lit(None).cast("string")).withColumn("outcome", F.lit(KEPT))
-            table.write_batch(rows, CHANGES, batch_id, partition_by=["outcome"])
+            table.write_batch(batch, CHANGES, batch_id, partition_by=["outcome"])
 
         writer = firsts.writeStream.outputMode("update").foreachBatch(handle)
     else:
@@ -150,6 +144,7 @@ def _log(table: DocumentTable, mode: str) -> DataFrame:
     body = schemas.payload_schema().fields if mode == PARSED else [T.StructField("value", T.StringType())]
     schema = T.StructType(
         [
+            T.StructField("record_order", T.StringType()),
             T.StructField("partition", T.IntegerType()),
             T.StructField("offset", T.LongType()),
             T.StructField("key", T.StringType()),
@@ -173,7 +168,7 @@ def changes(table: DocumentTable, mode: str = RAW, after_batch_id: int | None =
 def _resolved_schema(mode: str) -> T.StructType:
     body = schemas.payload_schema().fields if mode == PARSED else [T.StructField("value", T.StringType())]
     return T.StructType(
-        [T.StructField("key", T.StringType()), *body, T.StructField("offset", T.LongType()),
+        [T.StructField("key", T.StringType()), *body, T.StructField("record_order", T.StringType()), T.StructField("offset", T.LongType()),
          T.StructField("partition", T.IntegerType()), T.StructField("through_batch", T.LongType())]
     )
 
@@ -192,8 +187,8 @@ def write_resolved(table: DocumentTable, mode: str = RAW) -> int | None:
         return None
     through = batches[-1]
     log = _log(table, mode).where((F.col("outcome") == KEPT) & (F.col("batch_id") <= through))
-    values = [c for c in log.columns if c not in ("key", "partition", "offset", "reason", "batch_id", "outcome")]
-    rows = latest_per_key(log, "key", MESSAGE_ORDER, values + ["offset", "partition"])
+    values = [c for c in log.columns if c not in ("key", *MESSAGE_ORDER, "reason", "batch_id", "outcome")]
+    rows = latest_per_key(log, "key", MESSAGE_ORDER, values + MESSAGE_ORDER)
     version = (table.versions(RESOLVED) or [-1])[-1] + 1
     rows.withColumn("through_batch", F.lit(through).cast("long")).write.mode("errorifexists").parquet(
         f"{table.area(RESOLVED)}/version={version}"
@@ -202,14 +197,14 @@ def write_resolved(table: DocumentTable, mode: str = RAW) -> int | None:
 
 
 def current_documents(table: DocumentTable, mode: str = RAW, keep_first: bool = False) -> DataFrame:
-    """The table's current rows: per key the change with the greatest (offset, partition).
+    """The table's current rows: per key the change with the greatest (record order, offset, partition).
 
     When a resolved copy exists, only the batches after it are read from the
-    log. With ``keep_first`` the smallest instead, for tables filled by a
+    log; when there are none, the copy is returned as it is stored. With ``keep_first`` the smallest instead, for tables filled by a
     de-duplicating consumer.
     """
     log = changes(table, mode)
-    values = [c for c in log.columns if c not in ("key", "partition", "offset")]
+    values = [c for c in log.columns if c not in ("key", *MESSAGE_ORDER)]
     if keep_first:
         return first_per_key(log, "key", MESSAGE_ORDER, values)
     versions = table.versions(RESOLVED)
@@ -217,6 +212,8 @@ def current_documents(table: DocumentTable, mode: str = RAW, keep_first: bool =
         base = table.spark.read.schema(_resolved_schema(mode)).parquet(f"{table.area(RESOLVED)}/version={versions[-1]}")
         through = base.select("through_batch").limit(1).collect()
         if through:
+            if (table.versions(CHANGES, "batch_id", require_data=False) or [-1])[-1] <= through[0]["through_batch"]:
+                return base.select("key", *values)
             tail = changes(table, mode, after_batch_id=through[0]["through_batch"])
             log = base.drop("through_batch").unionByName(tail)
     return latest_per_key(log, "key", MESSAGE_ORDER, values)

@@ -20,7 +20,7 @@ from docflow.streaming.producer import write_messages
 from docflow.tables.fs import is_folder
 
 
-def table_stream(spark: SparkSession, folder: str, file_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def table_stream(spark: SparkSession, folder: str, file_glob: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
     """A Parquet table in ``folder`` read as a stream of its rows: one file, or a folder of part files, named ``file_glob``."""
     if is_folder(spark, f"{folder}/{file_glob}"):
         folder, file_glob = f"{folder}/{file_glob}", "*"
@@ -37,7 +37,7 @@ def start_publisher(stream: DataFrame, key: str, target: MessageTable | KafkaTop
     columns = list(stream.columns)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_messages(batch, F.col(key), json_encode(*[F.col(c) for c in columns]), target, batch_id, [])
+        write_messages(batch, F.col(key), json_encode(*[F.col(c) for c in columns]), target, batch_id)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if trigger:

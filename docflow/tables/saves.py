@@ -53,6 +53,14 @@ def save_documents(table: DocumentTable, rows: DataFrame, id_col: Column, value_
         shaped.unpersist()
 
 
+def id_as_written(body: str, parsed: str) -> Column:
+    """The ``_id`` parsed from a JSON body, spelled as in the body: a JSON parse turns ``7.10`` into ``7.1``."""
+    number = F.from_json(F.col(body), "_id double")["_id"]  # null for a text id
+    literals = F.regexp_extract_all(F.col(body), F.lit(r'"_id"\s*:\s*(-?[0-9]+[.eE][0-9.eE+-]*)'), 1)
+    written = F.try_element_at(F.filter(literals, lambda text: text.try_cast("double") == number), F.lit(-1))
+    return F.when(F.col(parsed).rlike("^-?[0-9]+[.eE]"), F.coalesce(written, F.col(parsed))).otherwise(F.col(parsed))
+
+
 def load_json_documents(table: DocumentTable, rows: DataFrame, body_col: Column, source_col: Column,
                         saved_at_col: Column, order_col: Column) -> None:
     """Save JSON documents of any shape, each under the top-level ``_id`` it carries.
@@ -63,7 +71,7 @@ def load_json_documents(table: DocumentTable, rows: DataFrame, body_col: Column,
     with_body = rows.withColumn("_body", body_col)
     id_only = T.StructType([T.StructField("_id", T.StringType(), True)])
     with_id = parse_json_column(with_body, "_body", id_only, "_parsed_id")
-    save_documents(table, with_id, F.col("_parsed_id._id"), F.col("_body"), source_col, saved_at_col, order_col,
+    save_documents(table, with_id, id_as_written("_body", "_parsed_id._id"), F.col("_body"), source_col, saved_at_col, order_col,
                    reject_reason=NOT_A_DOCUMENT)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docflow.operators.latest import latest_per_key
-from docflow.streaming.consumer import RAW, changes, current_documents
+from docflow.streaming.consumer import MESSAGE_ORDER, RAW, changes, current_documents
 from docflow.tables.document_table import DocumentTable
 from docflow.tables.saves import saved_documents
 
@@ -33,17 +33,16 @@ def write_snapshot(table: DocumentTable, version: int) -> DataFrame:
 
 def changes_since(table: DocumentTable, after_batch_id: int) -> DataFrame:
     """Raw changes of micro-batches after ``after_batch_id`` (older batch folders are pruned unread)."""
-    return changes(table, RAW, after_batch_id=after_batch_id).select("key", "value", "offset", "partition")
+    return changes(table, RAW, after_batch_id=after_batch_id).select("key", "value", *MESSAGE_ORDER)
 
 
 def compact(table: DocumentTable, base_version: int, after_batch_id: int, new_version: int) -> DataFrame:
     """Snapshot ``new_version`` = snapshot ``base_version`` overlaid with the changes after ``after_batch_id``."""
     base = table.read_snapshot(base_version, SNAPSHOT_SCHEMA).select(
-        "key", "value", F.lit(0).alias("layer"), F.lit(None).cast("long").alias("offset"),
-        F.lit(None).cast("int").alias("partition"),
+        "key", "value", F.lit(0).alias("layer")
     )
-    newer = changes_since(table, after_batch_id).select("key", "value", F.lit(1).alias("layer"), "offset", "partition")
-    merged = latest_per_key(base.unionByName(newer), "key", ["layer", "offset", "partition"], ["value"])
+    newer = changes_since(table, after_batch_id).withColumn("layer", F.lit(1))
+    merged = latest_per_key(newer.unionByName(base, allowMissingColumns=True), "key", ["layer", *MESSAGE_ORDER], ["value"])
     target = table.write_snapshot(merged, new_version)
     return table.spark.read.schema(SNAPSHOT_SCHEMA).parquet(target)
 

@@ -43,3 +43,18 @@ def odd_dir(data_root):
     if not os.path.isdir(odd):
         pytest.skip("no odd tables next to the scale folders")
     return odd
+
+
+@pytest.fixture()
+def run_settings(spark):
+    """Change SQL settings of the session for one test."""
+    before = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            before[name] = spark.conf.get(name)
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)

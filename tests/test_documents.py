@@ -80,12 +80,16 @@ def test_json_load_refuses_bodies_without_id(spark):
         (7, '{"_id":"A","x":3}', "2026-03-01 00:00:06"),
         (8, '{"_id":"a","x":9}', "2026-03-01 00:00:06"),
         (9, '{"_id":"a","x":10} trailing', "2026-03-01 00:00:07"),
+        (10, '{"in":{"_id":1},"_id":7.10}', "2026-03-01 00:00:08"),
+        (11, '{"_id": 1e3}', "2026-03-01 00:00:08"),
+        (12, '{"_id":"7.1","in":{"_id":7.100}}', "2026-03-01 00:00:08"),
     ]
     df = spark.createDataFrame(rows, "insert_id long, body string, ts string").withColumn(
         "inserted_at", F.col("ts").cast("timestamp_ntz"))
     table = DocumentTable.open(spark, new_run_dir(spark, "json-load-test"), create=True)
     load_json_documents(table, df, F.col("body"), F.lit("shell"), F.col("inserted_at"), F.col("insert_id"))
     got = {r["id"]: json.loads(r["value"]) for r in saved_documents(table).collect()}
+    assert [got.pop(spelled)["_id"] for spelled in ("7.10", "1e3", "7.1")] == [7.1, 1000.0, "7.1"]
     assert got == {"a": {"_id": "a", "x": 9}, "7": {"_id": 7, "x": 2}, "A": {"_id": "A", "x": 3}}
     assert sorted(r["save_order"] for r in save_rejects(table).collect()) == [3, 4, 5, 6, 9]
 
@@ -119,3 +123,30 @@ def test_compaction_writes_beside_the_previous_snapshot(spark):
     assert {r["key"] for r in table.read_snapshot(0, SNAPSHOT_SCHEMA).collect()} == {"a", "b"}
     with pytest.raises(FileExistsError):
         compact(table, 0, 0, 1)
+
+
+def test_lookup_splits_an_id_that_many_requests_ask_for(spark, run_settings):
+    from pyspark.sql import functions as F
+
+    from docflow.plans.lookups import lookup_documents
+    from docflow.sources.topic import MESSAGE_SCHEMA
+    from docflow.streaming.consumer import consume_bounded, current_documents, write_resolved
+    from docflow.tables.document_table import DocumentTable
+    from docflow.workspace import new_run_dir
+
+    table = DocumentTable.create(spark, new_run_dir(spark, "hot-lookup"))
+    messages = spark.range(2000).selectExpr(
+        "encode(string(id), 'UTF-8') AS key", """encode('{"_id":1}', 'UTF-8') AS value""", "'t' AS topic", "0 AS partition", "id AS offset",
+        "timestamp_ntz'2026-01-01' AS timestamp", "0 AS timestampType")
+    consume_bounded(table, messages.select(*MESSAGE_SCHEMA.names))
+    write_resolved(table)
+    # Made-up requests: half of them ask for one id.
+    requests = spark.range(0, 200_000, numPartitions=20).select(
+        F.col("id").alias("request_id"), F.when(F.col("id") % 2 == 0, "7").otherwise((F.col("id") % 2000).cast("string")).alias("item_id"))
+    run_settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+                  "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"})
+    found = lookup_documents(requests, current_documents(table))
+    assert found.where("found").count() == 200_000
+    rows = found.select("request_id", "found", "value")
+    rows.collect()
+    assert "skew=true" in rows._jdf.queryExecution().executedPlan().toString()

@@ -65,7 +65,7 @@ def test_kafka_option_mapping():
     opts = kafka_source_options(topic)
     assert opts == {
         "kafka.bootstrap.servers": "broker:9092", "subscribe": "items", "startingOffsets": "earliest",
-        "failOnDataLoss": "false", "maxOffsetsPerTrigger": "1000", "kafka.security.protocol": "SSL",
+        "failOnDataLoss": "false", "includeHeaders": "true", "maxOffsetsPerTrigger": "1000", "kafka.security.protocol": "SSL",
     }
     assert files_per_trigger(MessageTable("/x", records_per_file=1000), 1000) == 1
     assert files_per_trigger(MessageTable("/x", records_per_file=250), 1000) == 4

@@ -76,3 +76,12 @@ def test_publisher_returns_running_query(spark, sf001):
                             trigger={"availableNow": True})
     again.awaitTermination()
     assert read_published(spark, topic).count() == pd.read_parquet(f"{sf001}/product_feed.parquet").shape[0]
+
+
+def test_offsets_are_unique_and_need_no_shuffle(spark):
+    from docflow.streaming.producer import message_offset
+
+    rows = spark.range(0, 3000, numPartitions=7).select(message_offset(2).alias("offset"))
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+    offsets = [r["offset"] for r in rows.collect()]
+    assert len(set(offsets)) == 3000 and 2 << 41 <= min(offsets) and max(offsets) < 3 << 41

@@ -106,6 +106,7 @@ def test_consumer_dedup_keeps_first_across_restarts(spark, run):
     cons.run_consumer(spark, topic, table, ckpt, dedup_first=True)
     got = {r["key"]: r["value"] for r in cons.current_documents(table, keep_first=True).collect()}
     assert got == {"k": '{"_id":"k","v":0}', "j": '{"_id":"j"}'}
+    assert sorted((r["key"] or "", r["reason"]) for r in cons.rejects(table).collect()) == [("", "null_key"), ("m", "no_id_text")]
 
 
 def test_consumer_batches_respect_cap(spark, run):
@@ -124,6 +125,30 @@ def test_consumer_batches_respect_cap(spark, run):
         20, 20, 3, True)
 
 
+def test_latest_record_wins_whatever_the_order_of_arrival(spark, run):
+    landing, topic = f"{local(run)}/landing", MessageTable(f"{run}/topic")
+    land(landing, "late.csv", [record("1", "newest"), record("2", "b")], 1_700_000_100)
+    run_producer(spark, landing, topic, f"{run}/p")
+    # Made-up exports that arrive in later batches though they landed earlier.
+    land(landing, "a.csv", [record("1", "oldest"), record("3", "c")], 1_700_000_000)
+    land(landing, "b.csv", [record("1", "older"), record("3", "d"), record("3", "e")], 1_700_000_000)
+    run_producer(spark, landing, topic, f"{run}/p", max_files_per_trigger=1)
+    table = DocumentTable.create(spark, f"{run}/table")
+    cons.run_consumer(spark, topic, table, f"{run}/c")
+    assert {k: v["name"] for k, v in _docs(table).items()} == {"1": "newest", "2": "b", "3": "e"}
+
+
+def test_backfill_reads_large_batches(spark, run):
+    from docflow.plans import flows
+
+    landing = f"{local(run)}/landing"
+    land(landing, "all.csv", [record(str(i % 2000), f"n{i}") for i in range(5000)], 1_700_000_000)
+    rows = flows.backfill(spark, landing)
+    assert rows.count() == 2000
+    (log,) = {f.split("/changes/")[0] for f in rows.inputFiles()}
+    assert cons.batch_stats(DocumentTable(spark, log)).count() == 1
+
+
 def test_command_line_jobs(spark, run):
     from docflow.__main__ import main
 
