@@ -10,7 +10,7 @@ Structured Streaming:
 3. messages are consumed into a document table that holds the latest document
    per id (``docflow.streaming.consumer``, ``docflow.tables.document_table``).
 
-Every step is a DataFrame transformation; nothing is collected to the driver.
+Every step is a DataFrame transformation; records stay on the executors.
 """
 
 __version__ = "0.1.0"
