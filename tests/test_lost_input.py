@@ -4,6 +4,7 @@ import os
 import shutil
 
 from docflow.functions.typing import parse_decimal, parse_int
+from docflow.sources.landing import read_item_exports
 from docflow.sources.topic import MessageTable
 from docflow.streaming import consumer as cons
 from docflow.streaming.producer import read_published, run_producer
@@ -47,3 +48,19 @@ def test_table_stored_as_a_folder_is_published(spark):
 def test_number_with_a_line_break_is_no_number(spark):
     row = spark.createDataFrame([("5\n", "5")], "a string, b string")
     assert tuple(row.select(parse_int(row.a), parse_decimal(row.a), parse_int(row.b), parse_decimal(row.b)).first()) == (None, None, 5, 5.0)
+
+
+def test_stream_goes_on_when_a_listed_file_has_vanished(spark):
+    run = new_run_dir(spark, "vanished")
+    landing, seen = f"{local(run)}/landing", []
+    for number in (1, 2, 3):
+        land(landing, f"{number}.csv", [record(str(number), "a")], 1_700_000_000 + number)
+
+    def handle(batch, batch_id):
+        seen.extend(r["_id"] for r in batch.collect())
+        if batch_id == 0:  # the stream has listed all three files by now
+            os.rename(f"{landing}/2.csv", f"{local(run)}/moved.csv")
+
+    stream = read_item_exports(spark, landing, streaming=True, max_files_per_trigger=1)
+    stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{run}/ckpt").trigger(availableNow=True).start().awaitTermination()
+    assert seen == ["1", "3"]

@@ -7,7 +7,7 @@ import pytest
 
 from docflow.sources.topic import MESSAGE_SCHEMA, MessageTable
 from docflow.streaming import consumer as cons
-from docflow.streaming.producer import read_published, run_producer
+from docflow.streaming.producer import read_published, run_producer, start_producer
 from docflow.tables.document_table import DocumentTable, TableNotFoundError
 from docflow.workspace import new_run_dir
 
@@ -197,3 +197,46 @@ def test_producer_dedup_with_compacted_id_set(spark, run, monkeypatch):
     got = sorted((r["key"], json.loads(r["value"])["name"]) for r in read_published(spark, topic).collect())
     assert got == [("1", "a"), ("2", "b"), ("3", "c"), ("4", "d"), ("5", "e")]
     assert producer.fs.child_numbers(spark, producer.compacted_ids_dir(ckpt), "through") == [1, 3]
+
+
+def test_command_line_saves_loads_and_finds_documents(spark, run, capsys):
+    from docflow.__main__ import main
+
+    spark.createDataFrame([("1", 5), ("2", 6), (None, 7)], "code string, n int").write.parquet(f"{run}/rows")
+    os.makedirs(f"{local(run)}/docs")
+    with open(f"{local(run)}/docs/films.json", "w", encoding="utf-8") as file:
+        file.write('{"_id":"film","title":"made up"}\n{"title":"no id"}\n')
+    main(["save", "--table", f"{run}/t", "--create-table", "--input", f"{run}/rows", "--key", "code"])
+    main(["load", "--table", f"{run}/t", "--input", f"{run}/docs"])
+    capsys.readouterr()
+    main(["find", "--table", f"{run}/t", "--id", "film", "2", "absent"])
+    assert capsys.readouterr().out.splitlines() == ['{"code":"2","n":6}', '{"_id":"film","title":"made up"}']
+    main(["scan", "--table", f"{run}/t", "--output", f"{run}/all"])
+    assert {r["_id"] for r in spark.read.parquet(f"{run}/all").collect()} == {"1", "2", "film"}
+    main(["publish", "--input", f"{run}/rows", "--key", "code", "--topic", f"{run}/topic", "--checkpoint", f"{run}/p", "--available-now"])
+    assert sorted(r["key"] or "" for r in read_published(spark, MessageTable(f"{run}/topic")).collect()) == ["", "1", "2"]
+
+
+def test_ids_published_earlier_are_not_shuffled(spark, run):
+    from docflow.streaming.producer import _published_again
+
+    spark.range(1000).selectExpr("cast(id as string) AS _id").write.parquet(f"{run}/seen")
+    spark.createDataFrame([("5",), ("x",), (None,)], "_id string").write.parquet(f"{run}/batch")
+    again = _published_again(spark.read.parquet(f"{run}/seen"), spark.read.parquet(f"{run}/batch"))
+    assert [r["_seen_id"] for r in again.collect()] == ["5"]
+    assert "hashpartitioning" not in again._jdf.queryExecution().executedPlan().toString()
+
+
+def test_producer_publishes_every_30_seconds_by_default(spark, run, monkeypatch):
+    from pyspark.sql.streaming import DataStreamWriter
+
+    asked, original = [], DataStreamWriter.trigger
+
+    def trigger(self, **settings):
+        asked.append(settings)
+        return original(self, availableNow=True)
+
+    monkeypatch.setattr(DataStreamWriter, "trigger", trigger)
+    land(f"{local(run)}/landing", "a.csv", [record("1", "a")], 1_700_000_000)
+    start_producer(spark, f"{local(run)}/landing", MessageTable(f"{run}/topic"), f"{run}/p").awaitTermination()
+    assert asked == [{"processingTime": "30 seconds"}]
