@@ -107,32 +107,71 @@ def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _matches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans that sorted suffixes share with a neighbour in another document; then the first and last suffix, with ``edge`` set."""
-    before, first = None, None
-
-    def span(docs: pa.Array, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
-        none = pa.nulls(len(docs), pa.binary())
-        return pa.RecordBatch.from_arrays([pa.nulls(len(docs), pa.int64()), none, none, docs, pa.array(starts, pa.int32()), pa.array(ends, pa.int32())], names=names)
+    """Spans that each sorted suffix shares with the nearest suffix of another document on either side; then, with no ``stop``, the suffixes that other tasks may extend.
 
+    Suffixes of one document and key that lie side by side are a run. A run is
+    compared with the last suffix of the run before it and the first of the run
+    after it. Each task's first and last run are open at one end, so they are
+    handed on with their inner neighbour.
+    """
     names = ["key", "follows", "precedes", "doc_id", "place", "stop"]
+
+    def words(rows: pa.RecordBatch, column: str) -> np.ndarray:
+        return np.frombuffer(b"".join(rows.column(column).to_pylist()), ">u4").reshape(-1, WINDOW)
+
+    def spans(rows: pa.RecordBatch, others: pa.RecordBatch) -> pa.RecordBatch:
+        left, right = (_common(words(rows, c), words(others, c)) for c in ("precedes", "follows"))
+        none, places = pa.nulls(len(left), pa.binary()), rows.column("place").to_numpy()
+        return pa.RecordBatch.from_arrays(
+            [pa.nulls(len(left), pa.int64()), none, none, rows.column("doc_id"), pa.array(places - left, pa.int32()), pa.array(places + PREFIX + right, pa.int32())], names=names
+        )
+
+    def handed_on(rows: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([*rows.columns, pa.nulls(rows.num_rows, pa.int32())], names=names)
+
+    def of(row: pa.RecordBatch) -> tuple[int, int]:
+        return row.column("key")[0].as_py(), row.column("doc_id")[0].as_py()
+
+    before, run, first = None, [], True  # last suffix of the run before; the run that may go on; whether it is the first
     for batch in batches:
         if not batch.num_rows:
             continue
-        first = first or batch.slice(0, 1)
-        rows = pa.Table.from_batches([before, batch] if before else [batch]).combine_chunks().to_batches()[0]
-        before = batch.slice(batch.num_rows - 1)
-        keys, docs, places = (rows.column(c).to_numpy() for c in ("key", "doc_id", "place"))
-        at = np.flatnonzero((keys[1:] == keys[:-1]) & (docs[1:] != docs[:-1]))
+        keys, docs = batch.column("key").to_numpy(), batch.column("doc_id").to_numpy()
+        begins = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (docs[1:] != docs[:-1])))
+        ends = np.append(begins[1:], len(keys))
+        own = np.repeat(np.arange(len(begins)), ends - begins)
+        goes_on = bool(run) and of(run[0]) == (keys[0], docs[0])
+        if run and (not goes_on or len(begins) > 1):  # the run ends here
+            after = batch.slice(begins[1] if goes_on else 0, 1)
+            whole = [*run, batch.slice(0, ends[0])] if goes_on else run
+            for part in whole:
+                if of(after)[0] == of(part)[0]:
+                    yield spans(part, after.take(pa.array(np.zeros(part.num_rows, int))))
+                if first:
+                    yield handed_on(part)
+            if first:
+                yield handed_on(after)
+            if not goes_on:
+                before = run[-1].slice(run[-1].num_rows - 1)
+            run, first = [], False
+        if before and of(before)[0] == keys[0]:
+            yield spans(batch.slice(0, ends[0]), before.take(pa.array(np.zeros(ends[0], int))))
+        at = np.flatnonzero(own > 0)
+        at = at[keys[begins[own[at]] - 1] == keys[at]]
+        if len(at):
+            yield spans(batch.take(pa.array(at)), batch.take(pa.array(begins[own[at]] - 1)))
+        at = np.flatnonzero((own < len(begins) - 1) & ((own > 0) | (not goes_on)))
+        at = at[keys[ends[own[at]]] == keys[at]] if len(at) else at
         if len(at):
-            sides = {}
-            for column in ("follows", "precedes"):
-                pair = [np.frombuffer(b"".join(rows.column(column).take(pa.array(k)).to_pylist()), ">u4").reshape(-1, WINDOW) for k in (at, at + 1)]
-                sides[column] = _common(*pair)
-            for k in (at, at + 1):
-                yield span(rows.column("doc_id").take(pa.array(k)), places[k] - sides["precedes"], places[k] + PREFIX + sides["follows"])
-    if first:
-        for edge in (first, before):
-            yield pa.RecordBatch.from_arrays([*edge.columns, pa.nulls(1, pa.int32())], names=names)
+            yield spans(batch.take(pa.array(at)), batch.take(pa.array(ends[own[at]])))
+        if first and len(begins) > 1:
+            yield handed_on(batch.slice(0, ends[0] + 1))
+            first = False
+        if len(begins) > 1:
+            before = batch.slice(begins[-1] - 1, 1)
+        run.append(batch.slice(begins[-1]))
+    for part in [before, *run] if before else run:
+        yield handed_on(part)
 
 
 def _merged(batches: Iterable[pa.RecordBatch], least_words: int) -> Iterator[pa.RecordBatch]:
