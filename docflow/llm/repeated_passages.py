@@ -5,7 +5,9 @@ words is the least in some window of 20. They depend on the text alone, so any
 two copies of a passage keep the same positions, and a passage of 50 words has
 one among its first 20. The suffixes that begin there are sorted by their next 30
 words and what follows. Copies then lie side by side: each suffix is compared
-with its neighbours, and a match is extended left and right word by word. What
+with its neighbours, and a match is extended left and right word by word. The
+copy that agrees furthest to the left may sort elsewhere, so the suffixes are
+sorted once more by the 30 words and what precedes them, nearest word first. What
 the matches of a document cover together, from ``least_words`` on, is returned.
 
 The suffixes are dealt out by range, so a passage that a third of all documents
@@ -203,11 +205,14 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     for batch in marked.toArrow().to_batches():
         bits[batch.column(0).to_numpy()] = batch.column(1).to_numpy()
     found = suffixes(docs, bits.astype(">u4").view(np.uint8))
-    order = ["key", "follows", "doc_id", "place"]
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spans = stored(found.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInArrow(_matches, _SUFFIX + ", stop int"), "shared-spans")
-    edges = spans.where("stop is null").drop("stop").coalesce(1).sortWithinPartitions(*order).mapInArrow(_matches, _SUFFIX + ", stop int")
-    joined = spans.unionByName(edges).where("stop is not null").groupBy("doc_id").agg(F.collect_set(F.struct("place", "stop")).alias("spans"))
+    matches = []
+    for side in ("follows", "precedes"):
+        order = ["key", side, "doc_id", "place"]
+        spans = stored(found.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInArrow(_matches, _SUFFIX + ", stop int"), f"shared-spans-{side}")
+        edges = spans.where("stop is null").drop("stop").coalesce(1).sortWithinPartitions(*order).mapInArrow(_matches, _SUFFIX + ", stop int")
+        matches.append(spans.unionByName(edges).where("stop is not null").select("doc_id", "place", "stop"))
+    joined = matches[0].unionByName(matches[1]).groupBy("doc_id").agg(F.collect_set(F.struct("place", "stop")).alias("spans"))
     return joined.mapInArrow(lambda batches: _merged(batches, least_words), "doc_id long, passages array<struct<start:int,stop:int>>, repeated_words long")
 
 
