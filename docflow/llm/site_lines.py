@@ -19,7 +19,7 @@ from docflow.llm.stored import stored
 from docflow.plans.tables import read_table
 
 RATIO = 0.1
-LEAST_PAGES = 10
+LEAST_PAGES = 2
 
 _HIDDEN = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->"
 _BLOCK = r"(?i)</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|title|head|body|nav|article|section|header|footer|blockquote|pre)\b[^>]*>"
@@ -32,7 +32,7 @@ def _line_key(line: Column) -> Column:
 def boilerplate_lines(pages: DataFrame, host: str, text: str, ratio: float = RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
     """One row per host with boilerplate: ``host`` and ``lines``, the hashes of its lines on over ``ratio`` of its pages.
 
-    A line on fewer than ``least_pages`` pages is kept: a few copies within a small site are no boilerplate.
+    A line on fewer than ``least_pages`` pages is kept, so a page alone on its host keeps its lines.
     """
     sited = pages.where(F.col(host).isNotNull()).select(F.col(host).alias("host"), F.col(text).alias("text"))
     filled = F.filter(F.split("text", "\n"), lambda line: F.trim(line) != "")
