@@ -35,6 +35,19 @@ def test_disguised_insults_are_restored_and_scored(spark):
     assert {r["doc_id"]: r["toxicity"] >= 0.3 for r in scored.collect()} == {1: True, 2: True, 3: False, 4: False, 5: False, 6: False, 7: False}
 
 
+def test_each_disguise_is_restored_and_scored(spark):
+    docs = spark.createDataFrame(list(made_up(600, 1)), "doc_id long, text string, toxic int")
+    model = fit_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    # Made-up disguises: a look-alike at the end, doubled letters, a long stretched word, and a gap hidden among single letters.
+    tried = {"mmuuddbbrraaiinn": "mudbrain", "m" + "u" * 40 + "dbrain": "mudbrain", "grumblesnou7": "grumblesnout"}
+    assert {text: model.restorer.text(text) for text in tried} == tried
+    assert "mudbrain" in model.restorer.text("t o m u d b r a i n").split()
+    assert model.restorer.text("mudbrain!") == "mudbrain!"
+    hidden = ["mmuuddbbrraaiinn", "m" + "u" * 40 + "dbrain", "grumb1e5n0u7", "t o m u d b r a i n", "nothing to see in 2024!"]
+    scored = score_toxicity(spark.createDataFrame([(k, t) for k, t in enumerate(hidden)], "doc_id long, text string"), model)
+    assert [r["toxicity"] >= 0.3 for r in scored.orderBy("doc_id").collect()] == [True, True, True, True, False]
+
+
 def test_no_labels_and_no_documents(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
