@@ -1,22 +1,27 @@
 """How the words of each source differ from those of the other sources and of its language.
 
 Counts come from chunks, the stretches between white space. Each document's
-chunks are counted where the document lies; of each chunk, only the counts of a
-source move. Every distinct chunk is then split into terms once, however often it
-occurs, and its terms are joined back to the counts. A very common word is
-therefore a few rows by the time it is shuffled.
+chunks are counted where the document lies, and a task sums up the counts of its
+documents before they move. They meet by chunk, so that every distinct chunk is
+split into terms once, however often it occurs, and its terms join its counts.
 
 Terms are runs of letters (A-Z in lower case) and of any characters beyond ASCII.
 A language keeps the terms that stand in at least three of its documents. A
 source gives each kept term a smoothed share in billionths, and two shares p and
 q differ by floor((p - q)^2 / q).
 
+Three documents are as good as more. So a count carries ``documents``, its least
+and its greatest: fewer than three are all named by these two, and counts of a
+rare term can be put together without taking a document for two.
+
 Every row is a document, repeated rows and rows without an id included. Null
 text, language and source count as empty text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,46 +29,90 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docflow.llm.stored import stored
+from docflow.llm.text_arrays import text_slices
 from docflow.plans.tables import read_table
 
 LEAST_DOCUMENTS = 3
 MOST_TERMS = 200
 BLOCK_TERMS = 8_192
 
-_SPACE = " \t\n\x0b\f\r"
-_TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-_CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Rows that a task gathers before it sums them up.
+GATHERED_ROWS = 1 << 20
+
+_NOT_TERM = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+_COUNTS = "n long, documents long, least long, greatest long"
+
+
+def _summed(rows: pa.Table, word: str) -> pa.Table:
+    """One row for each ``lang``, ``source`` and ``word``; see above for what becomes of its documents."""
+    keys = ["lang", "source", word]
+    totals = rows.group_by(keys, use_threads=False).aggregate([("n", "sum"), ("documents", "max"), ("least", "min"), ("greatest", "max")])
+    totals = totals.rename_columns([*keys, "n", "documents", "least", "greatest"])
+    rare = pc.and_(pc.less(totals["documents"], LEAST_DOCUMENTS), pc.less(totals["least"], totals["greatest"]))
+    if rows.num_rows == totals.num_rows or not pc.any(rare).as_py():
+        return totals
+    named = pa.concat_tables([rows.select([*keys, end]).rename_columns([*keys, "document"]) for end in ("least", "greatest")])
+    told_apart = named.group_by(keys, use_threads=False).aggregate([("document", "count_distinct")])  # in the same order: first seen, first out
+    documents = pc.if_else(rare, told_apart["document_count_distinct"], totals["documents"])
+    return totals.set_column(len(keys) + 1, "documents", documents)
+
+
+def _gathered(tables: Iterable[pa.Table], word: str) -> Iterator[pa.RecordBatch]:
+    """The tables' rows summed up, as far as a bounded number of rows in memory allows."""
+    waiting, rows = [], 0
+    for table in tables:
+        waiting.append(table)
+        rows += table.num_rows
+        if rows >= GATHERED_ROWS:
+            whole = _summed(pa.concat_tables(waiting), word)
+            waiting, rows = [whole], whole.num_rows
+            if rows >= GATHERED_ROWS // 2:
+                yield from whole.to_batches(max_chunksize=1 << 16)
+                waiting, rows = [], 0
+    if waiting:
+        yield from _summed(pa.concat_tables(waiting), word).to_batches(max_chunksize=1 << 16)
 
 
 def chunk_counts(docs: DataFrame) -> DataFrame:
-    """``occurrences``, ``documents`` and the first and last document of each chunk in each ``lang`` and ``source``.
+    """How often each chunk stands in each ``lang`` and ``source``: partial counts, one or a few from each task."""
 
-    A document's chunks are followed by its distinct chunks: the first count
-    occurrences, the second documents.
-    """
-    chunks = F.split(F.btrim("text", F.lit(_SPACE)), f"[{_SPACE}]+")
-    listed = docs.select("lang", "source", F.monotonically_increasing_id().alias("document"), chunks.alias("chunks"))
-    marked = listed.select("lang", "source", "document", F.size("chunks").alias("n"), F.posexplode(F.concat("chunks", F.array_distinct("chunks"))).alias("at", "chunk"))
-    return marked.where("chunk != ''").groupBy("lang", "source", "chunk").agg(
-        F.count_if(F.col("at") < F.col("n")).alias("occurrences"), F.count_if(F.col("at") >= F.col("n")).alias("documents"),
-        F.min("document").alias("first"), F.max("document").alias("last"),
-    )
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def tables() -> Iterator[pa.Table]:
+            for part in text_slices(batches):
+                chunks = pc.ascii_split_whitespace(part.column("text"))
+                listed = pa.table({"at": pc.list_parent_indices(chunks), "chunk": pc.list_flatten(chunks)})
+                own = listed.filter(pc.not_equal(listed["chunk"], "")).group_by(["at", "chunk"], use_threads=False).aggregate([([], "count_all")])
+                document = part.column("document").take(own["at"].combine_chunks())
+                yield pa.table({
+                    "lang": part.column("lang").take(own["at"].combine_chunks()), "source": part.column("source").take(own["at"].combine_chunks()), "chunk": own["chunk"],
+                    "n": own["count_all"], "documents": pa.repeat(pa.scalar(1, pa.int64()), own.num_rows), "least": document, "greatest": document,
+                })
 
+        return _gathered(tables(), "chunk")
 
-def term_counts(chunks: DataFrame) -> DataFrame:
-    """``n`` occurrences of each term in each ``lang`` and ``source``, and its ``documents``, exact below three and at least three else.
+    return docs.select("lang", "source", "text", F.monotonically_increasing_id().alias("document")).mapInArrow(count, f"lang string, source string, chunk string, {_COUNTS}")
 
-    A chunk in fewer than three documents names them all by its first and last,
-    so the documents of a term's rare chunks are told apart.
-    """
-    terms = F.transform(F.regexp_extract_all("chunk", F.lit(_TERM), F.lit(0)), lambda t: F.translate(t, _CAPITALS, _SMALL))
-    split = chunks.select("chunk").distinct().select("chunk", terms.alias("terms")).where(F.size("terms") > 0)
-    named = F.when(F.col("documents") >= LEAST_DOCUMENTS, F.array(F.lit(None).cast("long"))).otherwise(F.array_distinct(F.array("first", "last")))
-    joined = chunks.join(split, "chunk").select("lang", "source", "occurrences", "documents", named.alias("named"), F.explode("terms").alias("term"))
-    rows = joined.select("lang", "source", "term", "occurrences", "documents", F.posexplode("named").alias("at", "document"))
-    return rows.groupBy("lang", "source", "term").agg(
-        F.sum(F.when(F.col("at") == 0, F.col("occurrences")).otherwise(0)).alias("n"),
-        F.greatest(F.max("documents"), F.count_distinct("document")).alias("documents"),
+
+def term_counts(chunks: DataFrame) -> DataFrame:
+    """``n`` occurrences and ``documents`` (exact below three) of each term in each ``lang`` and ``source``, all rows of a term in one partition."""
+
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def tables() -> Iterator[pa.Table]:
+            for batch in batches:
+                distinct = batch.column("chunk").dictionary_encode()
+                terms = pc.ascii_lower(pc.replace_substring_regex(distinct.dictionary, pattern=_NOT_TERM, replacement=" "))
+                terms = pc.ascii_split_whitespace(terms).take(distinct.indices)
+                rows = pa.table(batch.drop_columns(["chunk"]).take(pc.list_parent_indices(terms)).columns + [pc.list_flatten(terms)], [*batch.schema.names[:2], *batch.schema.names[3:], "term"])
+                yield rows.filter(pc.not_equal(rows["term"], ""))
+
+        for batch in _gathered(tables(), "term"):
+            yield batch
+
+    met = chunks.repartition("chunk").sortWithinPartitions("chunk")
+    rows = met.mapInArrow(split, f"lang string, source string, term string, {_COUNTS}").repartition("lang", "term")
+    named = rows.select("*", F.posexplode(F.array("least", "greatest")).alias("at", "document"))
+    return named.groupBy("lang", "source", "term").agg(
+        F.sum(F.when(F.col("at") == 0, F.col("n")).otherwise(0)).alias("n"), F.greatest(F.max("documents"), F.count_distinct("document")).alias("documents")
     )
 
 
@@ -110,9 +159,10 @@ def source_pairs(groups: DataFrame, shares: DataFrame) -> DataFrame:
 def source_divergence(docs: DataFrame, most_terms: int = MOST_TERMS) -> DataFrame:
     """For each ``lang`` and ``source``, ranked by ``value``: the other sources (part ``pair``) and up to ``most_terms`` terms it uses more than its language does (part ``term``)."""
     docs = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    counts = stored(term_counts(stored(chunk_counts(docs), "chunk-counts")), "term-counts")
-    kept = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("documents").alias("documents")).where(F.col("documents") >= LEAST_DOCUMENTS).drop("documents")
-    used = stored(counts.drop("documents").join(kept, ["lang", "term"]), "kept-terms")
+    counts = term_counts(chunk_counts(docs))
+    in_lang = "over (partition by lang, term)"
+    used = counts.select("lang", "source", "term", "n", F.expr(f"sum(n) {in_lang}").alias("lang_n"), F.expr(f"sum(documents) {in_lang}").alias("documents"))
+    used = stored(used.where(F.col("documents") >= LEAST_DOCUMENTS).drop("documents"), "kept-terms")
     totals = used.groupBy("lang").agg(F.count_distinct("term").alias("terms"), F.sum("n").alias("lang_total"))
     groups = (
         docs.select("lang", "source").distinct()
