@@ -37,7 +37,7 @@ MOST_TERMS = 200
 BLOCK_TERMS = 8_192
 
 #: Rows that a task gathers before it sums them up.
-GATHERED_ROWS = 1 << 20
+GATHERED_ROWS = 3 << 19
 
 _NOT_TERM = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 _COUNTS = "n long, documents long, least long, greatest long"
@@ -46,9 +46,10 @@ _COUNTS = "n long, documents long, least long, greatest long"
 def _summed(rows: pa.Table, word: str) -> pa.Table:
     """One row for each ``lang``, ``source`` and ``word``; see above for what becomes of its documents."""
     keys = ["lang", "source", word]
+    rows = rows.set_column(rows.column_names.index("greatest"), "greatest", pc.coalesce(rows["greatest"], rows["least"]))
     totals = rows.group_by(keys, use_threads=False).aggregate([("n", "sum"), ("documents", "max"), ("least", "min"), ("greatest", "max")])
     totals = totals.rename_columns([*keys, "n", "documents", "least", "greatest"])
-    rare = pc.and_(pc.less(totals["documents"], LEAST_DOCUMENTS), pc.less(totals["least"], totals["greatest"]))
+    rare = pc.and_kleene(pc.less(totals["documents"], LEAST_DOCUMENTS), pc.less(totals["least"], totals["greatest"]))
     if rows.num_rows == totals.num_rows or not pc.any(rare).as_py():
         return totals
     named = pa.concat_tables([rows.select([*keys, end]).rename_columns([*keys, "document"]) for end in ("least", "greatest")])
@@ -57,6 +58,15 @@ def _summed(rows: pa.Table, word: str) -> pa.Table:
     return totals.set_column(len(keys) + 1, "documents", documents)
 
 
+def _packed(rows: pa.Table) -> list[pa.RecordBatch]:
+    """The rows as they move, without what need not: documents that are three or more, and a greatest that is the least."""
+    none, many = pa.scalar(None, pa.int64()), pc.greater_equal(rows["documents"], LEAST_DOCUMENTS)
+    greatest = pc.if_else(pc.or_(many, pc.equal(rows["least"], rows["greatest"])), none, rows["greatest"])
+    least = pc.if_else(many, none, rows["least"])
+    documents = pc.min_element_wise(rows["documents"], LEAST_DOCUMENTS)
+    return pa.table([*rows.columns[:-3], documents, least, greatest], rows.column_names).to_batches(max_chunksize=1 << 16)
+
+
 def _gathered(tables: Iterable[pa.Table], word: str) -> Iterator[pa.RecordBatch]:
     """The tables' rows summed up, as far as a bounded number of rows in memory allows."""
     waiting, rows = [], 0
@@ -66,11 +76,11 @@ def _gathered(tables: Iterable[pa.Table], word: str) -> Iterator[pa.RecordBatch]
         if rows >= GATHERED_ROWS:
             whole = _summed(pa.concat_tables(waiting), word)
             waiting, rows = [whole], whole.num_rows
-            if rows >= GATHERED_ROWS // 2:
-                yield from whole.to_batches(max_chunksize=1 << 16)
+            if rows >= GATHERED_ROWS * 3 // 4:
+                yield from _packed(whole)
                 waiting, rows = [], 0
     if waiting:
-        yield from _summed(pa.concat_tables(waiting), word).to_batches(max_chunksize=1 << 16)
+        yield from _packed(_summed(pa.concat_tables(waiting), word))
 
 
 def chunk_counts(docs: DataFrame) -> DataFrame:
