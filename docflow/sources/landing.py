@@ -1,25 +1,21 @@
 """Landed CSV item exports: the folder a sender drops files into.
 
-Files are read with Spark's CSV reader against the fixed 51-column schema,
-bound by position, header skipped, no inference. Records are kept when
-malformed: missing fields are null, extra fields ignored, and a wrong field
-count is flagged. Fields are read as text and typed afterwards by
-``docflow.functions.typing`` so that the typing rule is exact and shared.
-
-Reader settings and why:
-
-* ``multiLine`` - a quoted field may hold a line break, so a record can span
-  lines. Each file is then read whole by one task; exports are many files of
-  bounded size, so parallelism comes from the number of files.
-* ``lineSep="\\n"`` - together with ``multiLine`` it keeps line breaks inside
-  quotes exactly as written; a carriage return before the line feed outside
-  quotes is trailing white space and is trimmed away.
+Files are read as lines, so that a large export is read by many tasks, and put
+together to records by ``docflow.sources.csv_records``. Records are parsed by
+Spark's CSV parser against the fixed 51-column schema, bound by position, no
+inference. Records are kept when malformed: missing fields are null, extra fields
+ignored, and a wrong field count is flagged. Fields are read as text and typed
+afterwards by ``docflow.functions.typing`` so that the typing rule is exact and
+shared.
+
+Parser settings and why:
+
+* ``lineSep="\\n"`` - keeps line breaks inside quotes exactly as written; a
+  carriage return before the line feed outside quotes is trimmed away.
 * ``escape='"'`` - RFC 4180 doubled quotes inside quoted fields.
 * ``ignoreLeading/TrailingWhiteSpace`` - unquoted fields are trimmed; quoted
   fields keep their spaces.
 * a corrupt-record column - set when a record does not have exactly 51 fields.
-  Selecting it also turns off CSV column pruning for the scan, so a narrow
-  projection still sees every field and cannot hide a bad record.
 """
 
 from __future__ import annotations
@@ -29,22 +25,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docflow import schemas
+from docflow.sources.csv_records import csv_records
 
 CORRUPT_COLUMN = "_corrupt_record"
 
 CSV_OPTIONS = {
     "sep": ",",
-    "header": "true",
-    "inferSchema": "false",
     "mode": "PERMISSIVE",
-    "multiLine": "true",
     "lineSep": "\n",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "true",
     "ignoreTrailingWhiteSpace": "true",
     "columnNameOfCorruptRecord": CORRUPT_COLUMN,
-    "recursiveFileLookup": "true",
 }
 
 #: A file stream skips files this much older than the newest it has seen; exports may arrive with old dates.
@@ -77,28 +70,39 @@ def item_export_schema() -> T.StructType:
     return T.StructType(schemas.csv_text_schema().fields + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)])
 
 
-def read_item_exports(spark: SparkSession, landing_dir: str, streaming: bool = False,
-                      max_files_per_trigger: int | None = None, ignore_missing_files: bool = True,
-                      extra_options: dict[str, str] | None = None) -> DataFrame:
-    """Item records of every CSV file under ``landing_dir``, as text, with their file and order.
+def export_lines(spark: SparkSession, landing_dir: str, streaming: bool = False, max_files_per_trigger: int | None = None,
+                 ignore_missing_files: bool = True) -> DataFrame:
+    """Lines of every file under ``landing_dir``, with their file and the range of it that a task reads.
 
-    Columns: the 51 item columns as text, ``path`` (relative to the folder),
-    ``landed_at`` (the file's modification time, when it arrived) and
-    ``malformed`` (true when the record did not have exactly 51 fields).
     With ``streaming`` the folder is watched and each new file is read once.
     """
-    options = dict(CSV_OPTIONS)
-    options["ignoreMissingFiles"] = "true" if ignore_missing_files else "false"
+    options = {"lineSep": "\n", "recursiveFileLookup": "true", "ignoreMissingFiles": "true" if ignore_missing_files else "false"}
     if streaming:
         options["maxFileAge"] = MAX_FILE_AGE
     if streaming and max_files_per_trigger:
         options["maxFilesPerTrigger"] = str(max_files_per_trigger)
-    options.update(extra_options or {})
     reader = spark.readStream if streaming else spark.read
-    raw = reader.schema(item_export_schema()).options(**options).csv(landing_dir)
-    return raw.select(
-        *[F.col(c) for c in schemas.COLUMN_NAMES],
+    return reader.schema("value string").options(**options).format("text").load(landing_dir).select(
         relative_path(spark, landing_dir).alias("path"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col(CORRUPT_COLUMN).isNotNull().alias("malformed"),
+        F.col("_metadata.file_size").alias("file_size"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.col("value").alias("line"),
     )
+
+
+def item_exports(lines: DataFrame) -> DataFrame:
+    """Item records of ``export_lines``, as text, with their file and order.
+
+    Columns: the 51 item columns as text, ``path`` (relative to the folder),
+    ``landed_at`` (the file's modification time, when it arrived), ``record_seq``
+    (rises along the file) and ``malformed`` (true when the record did not have
+    exactly 51 fields).
+    """
+    parsed = csv_records(lines).withColumn("item", F.from_csv("record", item_export_schema().simpleString(), CSV_OPTIONS))
+    return parsed.select(*[F.col(f"item.{c}") for c in schemas.COLUMN_NAMES], "path", "landed_at", "record_seq", F.col(f"item.{CORRUPT_COLUMN}").isNotNull().alias("malformed"))
+
+
+def read_item_exports(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Item records of every CSV file under ``landing_dir``; see ``item_exports``."""
+    return item_exports(export_lines(spark, landing_dir))

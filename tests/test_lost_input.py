@@ -4,7 +4,7 @@ import os
 import shutil
 
 from docflow.functions.typing import parse_decimal, parse_int
-from docflow.sources.landing import read_item_exports
+from docflow.sources.landing import export_lines, item_exports
 from docflow.sources.topic import MessageTable
 from docflow.streaming import consumer as cons
 from docflow.streaming.producer import read_published, run_producer
@@ -57,10 +57,10 @@ def test_stream_goes_on_when_a_listed_file_has_vanished(spark):
         land(landing, f"{number}.csv", [record(str(number), "a")], 1_700_000_000 + number)
 
     def handle(batch, batch_id):
-        seen.extend(r["_id"] for r in batch.collect())
+        seen.extend(r["_id"] for r in item_exports(batch).collect())
         if batch_id == 0:  # the stream has listed all three files by now
             os.rename(f"{landing}/2.csv", f"{local(run)}/moved.csv")
 
-    stream = read_item_exports(spark, landing, streaming=True, max_files_per_trigger=1)
+    stream = export_lines(spark, landing, streaming=True, max_files_per_trigger=1)
     stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{run}/ckpt").trigger(availableNow=True).start().awaitTermination()
     assert seen == ["1", "3"]
