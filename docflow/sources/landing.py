@@ -99,8 +99,11 @@ def item_exports(lines: DataFrame) -> DataFrame:
     (rises along the file) and ``malformed`` (true when the record did not have
     exactly 51 fields).
     """
-    parsed = csv_records(lines).withColumn("item", F.from_csv("record", item_export_schema().simpleString(), CSV_OPTIONS))
-    return parsed.select(*[F.col(f"item.{c}") for c in schemas.COLUMN_NAMES], "path", "landed_at", "record_seq", F.col(f"item.{CORRUPT_COLUMN}").isNotNull().alias("malformed"))
+    # A generator's columns take no filter past it, which would parse the record again for each field that it reads.
+    item = F.inline(F.array(F.from_csv("record", item_export_schema().simpleString(), CSV_OPTIONS)))
+    return csv_records(lines).select("path", "landed_at", "record_seq", item).select(
+        *schemas.COLUMN_NAMES, "path", "landed_at", "record_seq", F.col(CORRUPT_COLUMN).isNotNull().alias("malformed")
+    )
 
 
 def read_item_exports(spark: SparkSession, landing_dir: str) -> DataFrame:
