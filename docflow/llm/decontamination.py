@@ -7,7 +7,9 @@ again and again. A document is contaminated by an item if its tiles cover at
 least 0.8 of the item's words, in whatever order they stand.
 
 Words are runs of letters and digits, in lower case. Null texts count as empty;
-an item with fewer than five words has no seed and matches nothing.
+an item with fewer than five words has no seed and matches nothing. Every row is
+tiled on its own, so repeated rows and rows without an id don't mix; the best
+coverage of each document id and item is returned.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docflow.llm.stored import stored
+from docflow.llm.stored import numbered, stored
 from docflow.llm.text_arrays import LOWER, byte_table, rolling, text_bytes, text_slices, word_spans
 from docflow.plans.tables import read_table
 
@@ -31,7 +33,7 @@ _SLOT_BITS = 22
 
 
 def _seeds(table: DataFrame, id_column: str, tile_words: int, sought: np.ndarray | None = None) -> DataFrame:
-    """``id``, ``place``, ``seed`` and ``words`` (in the text) for each run of ``tile_words`` words, or for those whose bit in ``sought`` is set."""
+    """``row`` (a number of its own for each row), ``id``, ``place``, ``seed`` and ``words`` (in the text) for each run of ``tile_words`` words, or for those whose bit in ``sought`` is set."""
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots = None if sought is None else np.unpackbits(sought).view(bool)
@@ -48,11 +50,12 @@ def _seeds(table: DataFrame, id_column: str, tile_words: int, sought: np.ndarray
             begins = np.searchsorted(docs, np.arange(part.num_rows + 1))
             at = docs[first]
             yield pa.RecordBatch.from_arrays(
-                [part.column("id").take(pa.array(at)), pa.array((first - begins[at]).astype(np.int32)), pa.array(seeds.view(np.int64)), pa.array(np.diff(begins)[at].astype(np.int32))],
-                names=["id", "place", "seed", "words"],
+                [part.column("row").take(pa.array(at)), part.column("id").take(pa.array(at)), pa.array((first - begins[at]).astype(np.int32)), pa.array(seeds.view(np.int64)), pa.array(np.diff(begins)[at].astype(np.int32))],
+                names=["row", "id", "place", "seed", "words"],
             )
 
-    return table.select(F.col(id_column).cast("long").alias("id"), "text").mapInArrow(find, "id long, place int, seed long, words int")
+    rows = table.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("long").alias("id"), "text")
+    return rows.mapInArrow(find, "row long, id long, place int, seed long, words int")
 
 
 def tiles(places: np.ndarray, item_places: np.ndarray, tile_words: int = TILE_WORDS) -> list[tuple[int, int, int]]:
@@ -96,10 +99,10 @@ def contaminated(docs: DataFrame, items: DataFrame, coverage: float = COVERAGE,
     slots = np.zeros(1 << _SLOT_BITS, bool)
     for batch in listed.select(F.shiftrightunsigned("seed", 64 - _SLOT_BITS).cast("int").alias("slot")).distinct().toArrow().to_batches():
         slots[batch.column(0).to_numpy()] = True
-    sought = listed.select("seed", F.col("id").alias("item_id"), F.col("place").alias("item_place"), F.col("words").alias("item_words"))
+    sought = listed.select("seed", F.col("row").alias("item_row"), F.col("id").alias("item_id"), F.col("place").alias("item_place"), F.col("words").alias("item_words"))
     pairs = (
         _seeds(docs, "doc_id", tile_words, np.packbits(slots)).join(sought, "seed")
-        .groupBy(F.col("id").alias("doc_id"), "item_id")
+        .groupBy("row", F.col("id").alias("doc_id"), "item_row", "item_id")
         .agg(F.max("item_words").alias("item_words"), F.collect_list("place").alias("places"), F.collect_list("item_place").alias("item_places"))
     )
 
@@ -110,7 +113,8 @@ def contaminated(docs: DataFrame, items: DataFrame, coverage: float = COVERAGE,
             covered = np.array(marked, float) / batch.column("item_words").to_numpy()
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("item_id"), pa.array(covered)], names=["doc_id", "item_id", "covered"])
 
-    return pairs.mapInArrow(tile, "doc_id long, item_id long, covered double").where(F.col("covered") >= coverage)
+    found = pairs.mapInArrow(tile, "doc_id long, item_id long, covered double").where(F.col("covered") >= coverage)
+    return found.groupBy("doc_id", "item_id").agg(F.max("covered").alias("covered"))
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,5 +124,6 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def without_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = stored(contaminated(docs, read_table(spark, tables_dir, "benchmark")).select("doc_id").distinct(), "contaminated-documents")
-    return docs.join(found, "doc_id", "left_anti")
+    rows = numbered(docs, "numbered-documents")
+    found = stored(contaminated(rows, read_table(spark, tables_dir, "benchmark")).select("doc_id").distinct(), "contaminated-documents")
+    return rows.join(found, "doc_id", "left_anti").select("row.*")

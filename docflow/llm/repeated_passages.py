@@ -211,7 +211,7 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
         order = ["key", side, "doc_id", "place"]
         spans = stored(found.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInArrow(_matches, _SUFFIX + ", stop int"), f"shared-spans-{side}")
         edges = spans.where("stop is null").drop("stop").coalesce(1).sortWithinPartitions(*order).mapInArrow(_matches, _SUFFIX + ", stop int")
-        matches.append(spans.unionByName(edges).where("stop is not null").select("doc_id", "place", "stop"))
+        matches.append(spans.unionByName(edges).where(F.col("stop") - F.col("place") >= LEAST_WORDS).select("doc_id", "place", "stop"))
     joined = matches[0].unionByName(matches[1]).groupBy("doc_id").agg(F.collect_set(F.struct("place", "stop")).alias("spans"))
     return joined.mapInArrow(lambda batches: _merged(batches, least_words), "doc_id long, passages array<struct<start:int,stop:int>>, repeated_words long")
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docflow.llm.components import connected_components
-from docflow.llm.stored import stored
+from docflow.llm.stored import numbered, stored
 from docflow.llm.text_arrays import WHITE_SPACE, text_slices
 from docflow.plans.tables import read_table
 
@@ -142,9 +142,10 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the least id of each near-duplicate group, and documents without an id.
+    """One document, the first, of each near-duplicate group; of repeated rows one stays as well.
 
-    Most documents stay, so the ids of those that go make the smaller side of the join.
+    Most documents stay, so the numbers of those that go make the smaller side of the join.
     """
-    copies = stored(near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct(), "copies")
-    return docs.join(copies, "doc_id", "left_anti")
+    rows = numbered(docs, "numbered-documents")
+    copies = stored(near_duplicates(rows).where("doc_id != component_id").select("doc_id"), "copies")
+    return rows.join(copies, "doc_id", "left_anti").select("row.*")

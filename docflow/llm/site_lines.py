@@ -6,6 +6,9 @@ page) / (ratio) such lines, so its list stays short however large the host is,
 and pages meet the list of their host in a join that moves no page text while
 the lists are small.
 
+Pages of a host with the same lines count as one page, so copies of an article
+don't turn its lines into boilerplate, and a line must stand on three pages.
+
 Lines are compared without edge spaces; empty lines are never boilerplate.
 Null texts stay null. Pages without a host are left as they are.
 """
@@ -19,7 +22,7 @@ from docflow.llm.stored import stored
 from docflow.plans.tables import read_table
 
 RATIO = 0.1
-LEAST_PAGES = 2
+LEAST_PAGES = 3
 
 _HIDDEN = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->"
 _BLOCK = r"(?i)</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|title|head|body|nav|article|section|header|footer|blockquote|pre)\b[^>]*>"
@@ -32,22 +35,22 @@ def _line_key(line: Column) -> Column:
 def boilerplate_lines(pages: DataFrame, host: str, text: str, ratio: float = RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
     """One row per host with boilerplate: ``host`` and ``lines``, the hashes of its lines on over ``ratio`` of its pages.
 
-    A line on fewer than ``least_pages`` pages is kept, so a page alone on its host keeps its lines.
+    A line on fewer than ``least_pages`` different pages is kept, so small sites keep an article that stands there twice.
     """
-    sited = pages.where(F.col(host).isNotNull()).select(F.col(host).alias("host"), F.col(text).alias("text"))
-    filled = F.filter(F.split("text", "\n"), lambda line: F.trim(line) != "")
-    lines = sited.select("host", F.explode(F.array_distinct(F.transform(filled, _line_key))).alias("line"))
-    totals = sited.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    counted = lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_pages)
+    filled = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.trim(line) != "")
+    different = pages.where(F.col(host).isNotNull()).select(F.col(host).alias("host"), F.array_distinct(F.transform(filled, _line_key)).alias("lines")).distinct()
+    totals = different.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    counted = different.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_pages)
     return counted.join(totals, "host").where(F.col("n") > ratio * F.col("pages")).groupBy("host").agg(F.collect_list("line").alias("lines"))
 
 
 def drop_boilerplate(pages: DataFrame, host: str, text: str = "text", ratio: float = RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
     """``pages`` with the same columns, ``text`` without its host's boilerplate lines."""
-    found = stored(boilerplate_lines(pages, host, text, ratio, least_pages), "boilerplate").select(F.col("host").alias("_host"), F.col("lines").alias("_lines"))
-    kept = F.array_join(F.filter(F.split(text, "\n"), lambda line: ~F.array_contains("_lines", _line_key(line)) | (F.trim(line) == "")), "\n")
-    joined = pages.join(found, F.col(host) == F.col("_host"), "left")
-    return joined.withColumn(text, F.when(F.col("_lines").isNull(), F.col(text)).otherwise(kept)).select(*(F.col(f"`{c}`") for c in pages.columns))
+    found = stored(boilerplate_lines(pages, host, text, ratio, least_pages), "boilerplate").alias("found")
+    page, lines = (lambda name: F.col(f"page.`{name}`")), F.col("found.lines")
+    kept = F.array_join(F.filter(F.split(page(text), "\n"), lambda line: ~F.array_contains(lines, _line_key(line)) | (F.trim(line) == "")), "\n")
+    clean = F.when(lines.isNull(), page(text)).otherwise(kept).alias(text)
+    return pages.alias("page").join(found, page(host) == F.col("found.host"), "left").select(*[clean if c == text else page(c) for c in pages.columns])
 
 
 def page_text(html: Column) -> Column:
