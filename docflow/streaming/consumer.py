@@ -18,8 +18,8 @@ by greatest offset (ties by partition).
 With ``dedup_first`` the consumer keeps, per key, the first stored message
 instead: a streaming aggregation holds the smallest (offset, partition) per key
 in the state store, so it survives restarts through the checkpoint, and only
-keys whose first message changed are written. Refused messages pass through the
-same aggregation, each as a group of its own, and are logged once.
+keys whose first message changed are written. Refused messages are logged beside
+it and leave nothing in the state.
 """
 
 from __future__ import annotations
@@ -99,11 +99,11 @@ def start_consumer(spark: SparkSession, source: MessageTable | KafkaTopic, table
                         fail_on_data_loss=fail_on_data_loss)
     if dedup_first:
         log = message_log(classify_messages(stream, mode), mode)
-        itself = F.when(F.col("outcome") == REFUSED, F.struct("partition", "offset"))
         firsts = (
-            log.groupBy("key", "outcome", itself.alias("refused_message"))
+            log.where(F.col("outcome") == KEPT).groupBy("key")
             .agg(F.min(F.struct(*[F.col(c) for c in MESSAGE_ORDER], F.struct("*").alias("row"))).alias("first"))
             .select("first.row.*")
+            .unionByName(log.where(F.col("outcome") == REFUSED))
         )
 
         def handle(batch: DataFrame, batch_id: int) -> None:
@@ -157,11 +157,13 @@ def _log(table: DocumentTable, mode: str) -> DataFrame:
     return table.read_partitioned(CHANGES, schema)
 
 
-def changes(table: DocumentTable, mode: str = RAW, after_batch_id: int | None = None) -> DataFrame:
-    """Kept messages of the change log (only batches after ``after_batch_id`` when given)."""
+def changes(table: DocumentTable, mode: str = RAW, after_batch_id: int | None = None, through_batch_id: int | None = None) -> DataFrame:
+    """Kept messages of the change log, of the batches after one and through another where given."""
     log = _log(table, mode).where(F.col("outcome") == KEPT)
     if after_batch_id is not None:
         log = log.where(F.col("batch_id") > after_batch_id)
+    if through_batch_id is not None:
+        log = log.where(F.col("batch_id") <= through_batch_id)
     return log.drop("reason", "batch_id", "outcome")
 
 
@@ -173,12 +175,25 @@ def _resolved_schema(mode: str) -> T.StructType:
     )
 
 
+def _resolved_copy(table: DocumentTable, mode: str) -> tuple[DataFrame | None, int]:
+    """The newest resolved copy and the micro-batch it runs through; (None, -1) without one."""
+    versions = table.versions(RESOLVED)
+    if not versions:
+        return None, -1
+    copy = table.spark.read.schema(_resolved_schema(mode)).parquet(f"{table.area(RESOLVED)}/version={versions[-1]}")
+    through = copy.select("through_batch").first()
+    return (copy.drop("through_batch"), through[0]) if through else (None, -1)
+
+
 def write_resolved(table: DocumentTable, mode: str = RAW) -> int | None:
     """Store the table resolved through its newest finished micro-batch as a new ``resolved`` version.
 
-    Rows keep their offset and partition, so a later read that overlays newer
-    batches on this copy resolves exactly as if it read the whole log. Returns
-    the batch id the copy runs through (None for an empty table).
+    It is made of the copy before it and the batches since; older batches are not
+    read again. Rows keep their offset and partition, so a later read that overlays
+    newer batches on this copy resolves exactly as if it read the whole log. Each
+    file is sorted by key and has bloom filters on it, so a search for a few ids
+    reads few row groups. Returns the batch id the copy runs through (None for an
+    empty table).
     """
     batches = table.versions(CHANGES, "batch_id", require_data=False)
     while batches and not exists(table.spark, f"{table.area(CHANGES)}/batch_id={batches[-1]}/_SUCCESS"):
@@ -186,12 +201,16 @@ def write_resolved(table: DocumentTable, mode: str = RAW) -> int | None:
     if not batches:
         return None
     through = batches[-1]
-    log = _log(table, mode).where((F.col("outcome") == KEPT) & (F.col("batch_id") <= through))
-    values = [c for c in log.columns if c not in ("key", *MESSAGE_ORDER, "reason", "batch_id", "outcome")]
-    rows = latest_per_key(log, "key", MESSAGE_ORDER, values + MESSAGE_ORDER)
-    version = (table.versions(RESOLVED) or [-1])[-1] + 1
-    rows.withColumn("through_batch", F.lit(through).cast("long")).write.mode("errorifexists").parquet(
-        f"{table.area(RESOLVED)}/version={version}"
+    copy, before = _resolved_copy(table, mode)
+    if copy is not None and before >= through:
+        return before
+    log = changes(table, mode, after_batch_id=before, through_batch_id=through)
+    values = [c for c in log.columns if c not in ("key", *MESSAGE_ORDER)]
+    rows = latest_per_key(log if copy is None else copy.unionByName(log), "key", MESSAGE_ORDER, values + MESSAGE_ORDER)
+    version = (table.versions(RESOLVED, require_data=False) or [-1])[-1] + 1
+    (
+        rows.withColumn("through_batch", F.lit(through).cast("long")).sortWithinPartitions("key").write.mode("errorifexists")
+        .option("parquet.bloom.filter.enabled#key", "true").parquet(f"{table.area(RESOLVED)}/version={version}")
     )
     return through
 
@@ -207,15 +226,11 @@ def current_documents(table: DocumentTable, mode: str = RAW, keep_first: bool =
     values = [c for c in log.columns if c not in ("key", *MESSAGE_ORDER)]
     if keep_first:
         return first_per_key(log, "key", MESSAGE_ORDER, values)
-    versions = table.versions(RESOLVED)
-    if versions:
-        base = table.spark.read.schema(_resolved_schema(mode)).parquet(f"{table.area(RESOLVED)}/version={versions[-1]}")
-        through = base.select("through_batch").limit(1).collect()
-        if through:
-            if (table.versions(CHANGES, "batch_id", require_data=False) or [-1])[-1] <= through[0]["through_batch"]:
-                return base.select("key", *values)
-            tail = changes(table, mode, after_batch_id=through[0]["through_batch"])
-            log = base.drop("through_batch").unionByName(tail)
+    copy, through = _resolved_copy(table, mode)
+    if copy is not None:
+        if (table.versions(CHANGES, "batch_id", require_data=False) or [-1])[-1] <= through:
+            return copy.select("key", *values)
+        log = copy.unionByName(changes(table, mode, after_batch_id=through))
     return latest_per_key(log, "key", MESSAGE_ORDER, values)
 
 

@@ -54,11 +54,22 @@ def save_documents(table: DocumentTable, rows: DataFrame, id_col: Column, value_
 
 
 def id_as_written(body: str, parsed: str) -> Column:
-    """The ``_id`` parsed from a JSON body, spelled as in the body: a JSON parse turns ``7.10`` into ``7.1``."""
-    number = F.from_json(F.col(body), "_id double")["_id"]  # null for a text id
-    literals = F.regexp_extract_all(F.col(body), F.lit(r'"_id"\s*:\s*(-?[0-9]+[.eE][0-9.eE+-]*)'), 1)
-    written = F.try_element_at(F.filter(literals, lambda text: text.try_cast("double") == number), F.lit(-1))
-    return F.when(F.col(parsed).rlike("^-?[0-9]+[.eE]"), F.coalesce(written, F.col(parsed))).otherwise(F.col(parsed))
+    """The ``_id`` parsed from a JSON body; a number is spelled as in the body, while a JSON parse turns ``7.10`` into ``7.1``.
+
+    Texts are taken out of the body, so that only brackets and ids remain to be
+    told apart; the last ``_id`` inside one bracket is the document's own.
+    """
+    bare = F.regexp_replace(F.col(body), r'("_id"(?=\s*:))|"(?:[^"\\]|\\.)*+"', "$1")
+    marks = F.regexp_extract_all(bare, F.lit(r'[{}\[\]]|"_id"\s*:\s*(?:-?[0-9][0-9.eE+-]*)?'), F.lit(0))
+
+    def follow(seen: Column, mark: Column) -> Column:
+        step = F.when(mark.isin("{", "["), 1).when(mark.isin("}", "]"), -1).otherwise(0)
+        own = F.when((step == 0) & (seen["depth"] == 1), mark).otherwise(seen["own"])
+        return F.struct((seen["depth"] + step).alias("depth"), own.alias("own"))
+
+    own = F.aggregate(marks, F.struct(F.lit(0).alias("depth"), F.lit("").alias("own")), follow, lambda seen: seen["own"])
+    number = F.when(F.col(body).rlike(r'"_id"\s*:\s*-?[0-9]'), F.regexp_extract(own, r"-?[0-9].*", 0))
+    return F.when(F.col(parsed).isNotNull() & (number != ""), number).otherwise(F.col(parsed))
 
 
 def load_json_documents(table: DocumentTable, rows: DataFrame, body_col: Column, source_col: Column,

@@ -150,3 +150,16 @@ def test_lookup_splits_an_id_that_many_requests_ask_for(spark, run_settings):
     rows = found.select("request_id", "found", "value")
     rows.collect()
     assert "skew=true" in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_number_ids_keep_the_spelling_of_the_documents_own_id(spark):
+    from pyspark.sql import functions as F
+
+    from docflow.tables.saves import id_as_written
+
+    bodies = {
+        '{"_id":7.10,"in":{"_id":7.100}}': "7.10", '{"in":[{"_id":7.100}],"_id" : 7.10}': "7.10", '{"_id":-0}': "-0", '{"_id":"7.1","in":{"_id":7.100}}': "7.1",
+        '{"a":"{ \\"_id\\":3.00","_id":3.0}': "3.0", '{"_id":12}': "12", '{"_id":"_id","x":"_id"}': "_id", '{"_id":null,"in":{"_id":1.0}}': None,
+    }
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string").withColumn("parsed", F.from_json("body", "_id string")["_id"])
+    assert {r["body"]: r["id"] for r in rows.select("body", id_as_written("body", "parsed").alias("id")).collect()} == bodies

@@ -2,8 +2,10 @@
 
 import json
 import os
+import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from docflow.sources.topic import MESSAGE_SCHEMA, MessageTable
 from docflow.streaming import consumer as cons
@@ -103,7 +105,8 @@ def test_consumer_dedup_keeps_first_across_restarts(spark, run):
     cons.run_consumer(spark, topic, table, ckpt, dedup_first=True)
     _messages(spark, [("k", '{"_id":"k","v":2}', 0, 9), ("m", "no marker", 0, 10)]).write.parquet(
         f"{topic.path}/batch_id=1")
-    cons.run_consumer(spark, topic, table, ckpt, dedup_first=True)
+    query = cons.run_consumer(spark, topic, table, ckpt, dedup_first=True)
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2  # one for each key kept, none for refused messages
     got = {r["key"]: r["value"] for r in cons.current_documents(table, keep_first=True).collect()}
     assert got == {"k": '{"_id":"k","v":0}', "j": '{"_id":"j"}'}
     assert sorted((r["key"] or "", r["reason"]) for r in cons.rejects(table).collect()) == [("", "null_key"), ("m", "no_id_text")]
@@ -240,3 +243,22 @@ def test_producer_publishes_every_30_seconds_by_default(spark, run, monkeypatch)
     land(f"{local(run)}/landing", "a.csv", [record("1", "a")], 1_700_000_000)
     start_producer(spark, f"{local(run)}/landing", MessageTable(f"{run}/topic"), f"{run}/p").awaitTermination()
     assert asked == [{"processingTime": "30 seconds"}]
+
+
+def test_a_second_resolve_reads_only_new_batches(spark, run):
+    table = DocumentTable.create(spark, f"{run}/table")
+
+    def store(batch_id, *rows):
+        cons.store_batch(table, _messages(spark, rows), batch_id)
+
+    store(0, *[(f"k{n:05}", f'{{"_id":"k{n}"}}', 0, n) for n in range(3_000)])
+    assert cons.write_resolved(table) == 0
+    shutil.move(f"{local(run)}/table/changes/batch_id=0", f"{local(run)}/moved")  # whoever reads it again fails to find its keys
+    store(1, ("k00001", '{"_id":"k1","v":2}', 0, 9_000), ("new", '{"_id":"new"}', 0, 9_001))
+    assert cons.write_resolved(table) == 1 == cons.write_resolved(table)
+    assert table.versions("resolved") == [0, 1]
+    found = cons.current_documents(table)
+    assert found.count() == 3_001
+    one = found.where(F.col("key").isin("k00001"))
+    assert [r["value"] for r in one.collect()] == ['{"_id":"k1","v":2}']
+    assert "PushedFilters: [IsNotNull(key), EqualTo(key,k00001)]" in one._jdf.queryExecution().toString()
