@@ -4,8 +4,8 @@
 written as ``{}``. Timestamps are written with microseconds so that a decoded
 time equals the stored one. ``from_json`` parses against a fixed schema: fields
 match by exact name, absent fields and values of the wrong type are null (a
-text field takes strings, numbers and booleans), and text that is not one JSON
-object gives null in every field.
+text field takes every type), and text that is not one JSON object gives null in
+every field.
 """
 
 from __future__ import annotations
@@ -40,93 +40,27 @@ def json_encode(*cols: Column | str) -> Column:
     return F.to_json(target, JSON_WRITE_OPTIONS)
 
 
-def _probe_schema(schema: T.StructType, probe: T.DataType) -> T.StructType:
-    """``schema`` with every text field retyped as ``probe`` (nested structs followed)."""
-    fields = []
-    for f in schema.fields:
-        if isinstance(f.dataType, T.StructType):
-            fields.append(T.StructField(f.name, _probe_schema(f.dataType, probe), True))
-        elif isinstance(f.dataType, T.StringType):
-            fields.append(T.StructField(f.name, probe, True))
-        else:
-            fields.append(T.StructField(f.name, f.dataType, True))
-    return T.StructType(fields)
-
-
-def _text_fields(schema: T.StructType, prefix: str = "") -> list[str]:
-    """Dotted paths of every text field of ``schema``, nested structs followed."""
-    out = []
-    for f in schema.fields:
-        if isinstance(f.dataType, T.StructType):
-            out += _text_fields(f.dataType, f"{prefix}{f.name}.")
-        elif isinstance(f.dataType, T.StringType):
-            out.append(f"{prefix}{f.name}")
-    return out
-
-
-def _rebuild(value: Column, objects: Column, arrays: Column, schema: T.StructType) -> Column:
-    """``value`` with each text field that the probes show held an object or array set to null."""
-    out = []
-    for f in schema.fields:
-        v = value[f.name]
-        if isinstance(f.dataType, T.StructType):
-            v = F.when(v.isNotNull(), _rebuild(v, objects[f.name], arrays[f.name], f.dataType))
-        elif isinstance(f.dataType, T.StringType):
-            v = (
-                F.when(v.startswith("{"), F.when(objects[f.name].isNull(), v))
-                .when(v.startswith("["), F.when(arrays[f.name].isNull(), v))
-                .otherwise(v)
-            )
-        out.append(v.alias(f.name))
-    return F.struct(*out)
-
-
 def json_decode(text: Column, schema: T.StructType) -> Column:
     """Spark's parse of JSON text against ``schema``: malformed text gives a struct of nulls, null text null."""
     return F.from_json(text, schema, JSON_READ_OPTIONS)
 
 
 @reused
-def _parse_columns(text: str, schema_json: str, out: str) -> tuple[Column, Column, Column]:
-    """The parse, probe and fix-up expressions for one (text column, schema, output) - built once.
-
-    The expressions name their input columns, so a stream reuses them for every
-    micro-batch instead of rebuilding a few hundred expression objects each time.
-    """
-    schema = T.StructType.fromJson(json.loads(schema_json))
-    suspicious = F.lit(False)
-    for path in _text_fields(schema):
-        field = F.col(f"{out}.{path}")
-        suspicious = suspicious | F.coalesce(field.startswith("{") | field.startswith("["), F.lit(False))
-    probes = F.struct(
-        F.from_json(F.col(text), _probe_schema(schema, T.StructType([])), JSON_READ_OPTIONS).alias("objects"),
-        F.from_json(F.col(text), _probe_schema(schema, T.ArrayType(T.StringType())), JSON_READ_OPTIONS).alias("arrays"),
-    )
+def _parse_columns(text: str, schema_json: str, out: str) -> tuple[Column, Column]:
+    """The parse and the check of its text for one (text column, schema, output) - built once."""
     # Spark parses the first JSON value and ignores what follows it; wrapped in brackets, text after
     # the object makes an invalid array, so exactly one element means exactly one complete value.
     complete = F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col(text), F.lit("]"))) == 1, F.lit(False))
-    fixed = F.when(
-        F.col(out).isNotNull() & complete,
-        _rebuild(F.col(out), F.col("_probes.objects"), F.col("_probes.arrays"), schema),
-    )
-    return json_decode(F.col(text), schema), F.when(suspicious, probes), fixed
+    return json_decode(F.col(text), T.StructType.fromJson(json.loads(schema_json))), F.when(complete, F.col(out))
 
 
 def parse_json_column(df: DataFrame, text: str, schema: T.StructType, out: str) -> DataFrame:
     """Add ``out``: ``text`` parsed against ``schema`` by the strict rules.
 
     Fields match by exact name; absent fields and values of the wrong type are
-    null; a text field takes a JSON string, number or boolean (numbers and
-    booleans as their text), while an object or array there is the wrong type.
-
-    Text holding anything after the first complete value is not one JSON
-    object and gives null. Spark's parse gives an object or array in a text
-    field as its JSON text, so rows where some text field starts with ``{`` or
-    ``[`` are parsed once more
-    with text fields typed as a struct and as an array, to tell a real object or
-    array from a string that merely starts like one. Each parse sits in a column
-    of its own: Spark does not inline an expensive expression that is used many
-    times, so every row is parsed once and only those rows a second time.
+    null. A text field takes every type: objects and arrays as JSON text, numbers
+    and booleans as their text. Text holding anything but one complete value is
+    not one JSON object and gives null.
     """
-    parse, probes, fixed = _parse_columns(text, schema.json(), out)
-    return df.withColumn(out, parse).withColumn("_probes", probes).withColumn(out, fixed).drop("_probes")
+    parse, checked = _parse_columns(text, schema.json(), out)
+    return df.withColumn(out, parse).withColumn(out, checked)

@@ -192,7 +192,7 @@ def _scalar(v, kind):
             return "true" if v else "false"
         if isinstance(v, (int, float)):
             return json.dumps(v)
-        return v if isinstance(v, str) else None
+        return v if isinstance(v, str) else json.dumps(v, separators=(",", ":"), ensure_ascii=False)
     if isinstance(v, bool):
         return None
     if kind == schemas.INT:

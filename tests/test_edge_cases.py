@@ -91,8 +91,8 @@ def test_payload_cases(spark):
     assert set(parsed) == {0, 1, 2, 3, 4, 5, 6, 7, 9, 10, 11, 12, 13, 14, 15}
     assert (parsed[13]["_id"], parsed[14]["_id"]) == (None, None)
     assert (parsed[15]["_id"], parsed[15]["name"]) == ("16", "} x")
-    assert (parsed[10]["_id"], parsed[10]["name"], parsed[10]["attribute1Name"]) == ("10", None, None)
-    assert (parsed[11]["_id"], parsed[11]["name"]) == (None, "{not json")
+    assert (parsed[10]["_id"], parsed[10]["name"], parsed[10]["attribute1Name"]) == ("10", '{"a":1}', '["x"]')
+    assert (parsed[11]["_id"], parsed[11]["name"]) == ('{"x":1}', "{not json")
     assert (parsed[12]["name"], parsed[12]["SKU"], parsed[12]["Tags"]) == ("[kept]", "true", "12.5")
     assert (parsed[9]["_id"], parsed[9]["SalePrice"]) == ("9", None)
     assert (parsed[0]["_id"], parsed[0]["isPublished"], parsed[0]["RegularPrice"]) == ("1", 1, 2.0)
