@@ -1,8 +1,9 @@
 """Run the catalogue's jobs from the command line (for ``spark-submit``).
 
-    python -m docflow producer --landing DIR --topic DIR --checkpoint DIR [--quarantine DIR] [--keep-first]
+    python -m docflow producer --landing DIR --topic DIR --checkpoint DIR [--quarantine DIR] [--ledger DIR] [--keep-first]
+    python -m docflow ledger --landing DIR --checkpoint DIR --ledger DIR
     python -m docflow publish --input TABLE --key COLUMN --topic DIR --checkpoint DIR
-    python -m docflow consumer --topic DIR --table DIR --checkpoint DIR [--mode raw|parsed] [--keep-first]
+    python -m docflow consumer --topic DIR --table DIR --checkpoint DIR [--mode raw|parsed] [--keep-first] [--drop-repeats-within "1 day"]
     python -m docflow backfill --landing DIR [--mode raw|parsed] --output DIR
     python -m docflow resolve --table DIR [--mode raw|parsed]
     python -m docflow save --table DIR --input TABLE --key COLUMN
@@ -16,7 +17,8 @@ processes what is there and stops. Kafka is used instead of a message table when
 
 ``save`` stores each row of a Parquet table as a JSON document under its key
 column, ``load`` stores files of JSON documents, one a line, under the ``_id``
-each carries. ``scan`` writes every current document as Parquet; ``find`` prints
+each carries. ``ledger`` lists how many messages each file gave that the producer saw, and
+which files vanished before they were read. ``scan`` writes every current document as Parquet; ``find`` prints
 those with the given ids. ``--create-table`` creates a table that doesn't exist.
 """
 
@@ -31,13 +33,13 @@ from docflow.functions.json import json_encode
 from docflow.plans.flows import backfill
 from docflow.sources.topic import DEFAULT_MAX_MESSAGES_PER_TRIGGER, KafkaTopic, MessageTable
 from docflow.streaming.consumer import start_consumer, write_resolved
-from docflow.streaming.producer import start_producer
+from docflow.streaming.producer import file_ledger, start_producer
 from docflow.streaming.publisher import start_publisher, table_stream
 from docflow.tables.document_table import DocumentTable
 from docflow.tables.saves import load_json_documents, save_documents
 from docflow.tables.snapshots import scan_with_saves
 
-JOBS = ("producer", "publish", "consumer", "backfill", "resolve", "save", "load", "scan", "find")
+JOBS = ("producer", "ledger", "publish", "consumer", "backfill", "resolve", "save", "load", "scan", "find")
 
 
 def _topic(args) -> MessageTable | KafkaTopic:
@@ -74,6 +76,8 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--topic-partitions", type=int, default=64)
         p.add_argument("--max-messages-per-trigger", type=int, default=DEFAULT_MAX_MESSAGES_PER_TRIGGER)
         p.add_argument("--keep-first", action="store_true")
+        p.add_argument("--ledger")
+        p.add_argument("--drop-repeats-within")
         p.add_argument("--available-now", action="store_true")
         p.add_argument("--create-table", action="store_true")
     args = parser.parse_args(argv)
@@ -82,16 +86,20 @@ def main(argv: list[str] | None = None) -> None:
     table = DocumentTable.open(spark, args.table, create=args.create_table) if args.table else None
     if args.job == "producer":
         start_producer(spark, args.landing, _topic(args), args.checkpoint, rejects_dir=args.quarantine, trigger=trigger,
-                       dedup_first=args.keep_first).awaitTermination()
+                       dedup_first=args.keep_first, ledger_dir=args.ledger).awaitTermination()
     elif args.job == "publish":
         folder, _, name = args.input.rstrip("/").rpartition("/")
         start_publisher(table_stream(spark, folder or ("/" if args.input.startswith("/") else "."), name), args.key, _topic(args),
                         args.checkpoint, trigger).awaitTermination()
     elif args.job == "consumer":
         start_consumer(spark, _topic(args), table, args.checkpoint, mode=args.mode, trigger=trigger, dedup_first=args.keep_first,
-                       max_messages_per_trigger=args.max_messages_per_trigger).awaitTermination()
+                       max_messages_per_trigger=args.max_messages_per_trigger,
+                       drop_repeats_within=args.drop_repeats_within).awaitTermination()
     elif args.job == "backfill":
         backfill(spark, args.landing, args.mode).write.mode("errorifexists").parquet(args.output)
+    elif args.job == "ledger":
+        for row in file_ledger(spark, args.landing, args.checkpoint, args.ledger).orderBy("path").toLocalIterator():
+            print(row["status"], row["messages"], row["path"], sep="\t")
     elif args.job == "resolve":
         write_resolved(table, args.mode)
     elif args.job == "save":

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from docflow import schemas
 from docflow.operators.items import item_documents, record_rejects, typed_records
 from docflow.operators.reshape import document_flat_view
-from docflow.sources.landing import read_item_exports, relative_path
+from docflow.sources.landing import landed_files, read_item_exports
 
 
 def item_records(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -28,18 +28,6 @@ def quarantined_records(spark: SparkSession, landing_dir: str) -> DataFrame:
     return record_rejects(typed_records(read_item_exports(spark, landing_dir), keep=["path"]))
 
 
-def landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Relative paths of every export file in the folder, empty files included.
-
-    Scans skip zero-byte files, so the list comes from the reader's file index
-    (the listing Spark plans every read of the folder from), not from a scan.
-    """
-    reader = spark.read.option("recursiveFileLookup", "true")
-    uris = reader.format("binaryFile").load(landing_dir).inputFiles()
-    listing = spark.createDataFrame([(u,) for u in uris], "uri string")
-    return listing.select(relative_path(spark, landing_dir, F.col("uri")).alias("path"))
-
-
 def file_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per landed file: its record count, how many were quarantined, and its distinct non-null ids."""
     records = typed_records(read_item_exports(spark, landing_dir), keep=["path"])

@@ -20,6 +20,10 @@ instead: a streaming aggregation holds the smallest (offset, partition) per key
 in the state store, so it survives restarts through the checkpoint, and only
 keys whose first message changed are written. Refused messages are logged beside
 it and leave nothing in the state.
+
+A publisher that is restarted may send a batch twice to Kafka. With
+``drop_repeats_within`` a record that comes again within that time is dropped. It
+is known by its key and the order in its header; the state forgets it afterwards.
 """
 
 from __future__ import annotations
@@ -86,10 +90,23 @@ def store_batch(table: DocumentTable, batch: DataFrame, batch_id: int, mode: str
     table.write_batch(message_log(classify_messages(batch, mode), mode), CHANGES, batch_id, partition_by=["outcome"])
 
 
+def without_repeats(stream: DataFrame, within: str) -> DataFrame:
+    """A stream of messages without those that repeat a record sent at most ``within`` (such as ``1 day``) before.
+
+    The time is when a message is read, so that none is too late to be kept. Messages
+    without a record order in their headers are all kept.
+    """
+    place = F.concat_ws("\0", "topic", "partition", "offset")
+    marked = stream.withColumns({
+        "_read_at": F.current_timestamp(), "_record": F.struct("key", F.coalesce(carried_order(stream), place)),
+    })
+    return marked.withWatermark("_read_at", within).dropDuplicatesWithinWatermark(["_record"]).drop("_read_at", "_record")
+
+
 def start_consumer(spark: SparkSession, source: MessageTable | KafkaTopic, table: DocumentTable, checkpoint: str,
                    mode: str = RAW, max_messages_per_trigger: int | None = DEFAULT_MAX_MESSAGES_PER_TRIGGER,
                    trigger: dict | None = None, dedup_first: bool = False, fail_on_data_loss: bool = False,
-                   query_name: str | None = None) -> StreamingQuery:
+                   query_name: str | None = None, drop_repeats_within: str | None = None) -> StreamingQuery:
     """Start the consumer stream into an existing document table; returns the running query.
 
     A missing table is an error: the table must be created before the consumer starts.
@@ -97,6 +114,8 @@ def start_consumer(spark: SparkSession, source: MessageTable | KafkaTopic, table
     table.require()
     stream = read_topic(spark, source, streaming=True, max_messages_per_trigger=max_messages_per_trigger,
                         fail_on_data_loss=fail_on_data_loss)
+    if drop_repeats_within:
+        stream = without_repeats(stream, drop_repeats_within)
     if dedup_first:
         log = message_log(classify_messages(stream, mode), mode)
         firsts = (

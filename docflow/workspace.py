@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -34,3 +34,10 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never used folder for one run of the job ``name``."""
     return f"{work_root(spark).rstrip('/')}/docflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def written(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` stored in a fresh folder and read back, for a result that is read more than once or joined on a skewed key."""
+    path = new_run_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)

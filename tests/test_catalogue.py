@@ -2,7 +2,7 @@
 
 import os
 
-from docflow.plans.catalogue import categories, families, price_history, reconcile, with_documents
+from docflow.plans.catalogue import categories, families, links, price_history, reconcile, with_documents
 from docflow import schemas
 from docflow.workspace import new_run_dir
 from test_streaming import land, local, record
@@ -58,3 +58,13 @@ def test_reconcile_names_the_fields_that_differ(spark):
     expected = docs([("a", '{"name":"x"}'), ("b", "{}"), ("c", "{}")])
     stored = docs([("a", '{"name":"y","attribute1Name":"z"}'), ("b", "{}"), ("d", "{}")])
     assert _rows(reconcile(expected, stored)) == [("a", "changed", "name,attribute1Name"), ("b", "same", ""), ("c", "missing", None), ("d", "extra", None)]
+
+
+def test_links_name_items_by_exact_sku(spark):
+    items = spark.createDataFrame([
+        ("1", "a", None, " b, B,,b ", None, None), ("2", "b", "a", None, "a,c", "none"), ("3", "c", " a", "", None, None), ("4", "c", None, None, None, "c"), ("5", None, None, ",", None, None),
+    ], "_id string, SKU string, Parent string, GroupedProducts string, Upsells string, CrossSells string")
+    assert _rows(links(items)) == sorted([
+        ("1", "GroupedProducts", "b", 1, "2"), ("1", "GroupedProducts", "B", 0, None), ("2", "Parent", "a", 1, "1"), ("2", "Upsells", "a", 1, "1"),
+        ("2", "Upsells", "c", 2, None), ("2", "CrossSells", "none", 0, None), ("3", "Parent", " a", 0, None), ("4", "CrossSells", "c", 2, None),
+    ], key=str)

@@ -2,12 +2,16 @@
 
 import os
 import shutil
+import time
+
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from docflow.functions.typing import parse_decimal, parse_int
 from docflow.sources.landing import export_lines, item_exports
 from docflow.sources.topic import MessageTable
 from docflow.streaming import consumer as cons
-from docflow.streaming.producer import read_published, run_producer
+from docflow.streaming.producer import file_ledger, read_published, run_producer
 from docflow.streaming.publisher import start_publisher, table_stream
 from docflow.tables.document_table import CHANGES, DocumentTable
 from docflow.workspace import new_run_dir
@@ -64,3 +68,53 @@ def test_stream_goes_on_when_a_listed_file_has_vanished(spark):
     stream = export_lines(spark, landing, streaming=True, max_files_per_trigger=1)
     stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{run}/ckpt").trigger(availableNow=True).start().awaitTermination()
     assert seen == ["1", "3"]
+
+
+def test_ledger_names_vanished_files_and_counts_each_message_once(spark):
+    run = new_run_dir(spark, "ledger")
+    landing, topic = f"{local(run)}/landing", MessageTable(f"{run}/topic")
+    paths = {"topic": topic, "checkpoint": f"{run}/ckpt"}
+    # Made-up exports: one with a repeated record and one without an id, one without records, one that vanishes.
+    land(landing, "a b.csv", [record("1", "a"), record("1", "a"), record("", "b")], 1_700_000_000)
+    land(landing, "none.csv", [], 1_700_000_001)
+    land(landing, "gone.csv", [record("2", "c")], 1_700_000_002)
+
+    def vanish(batch, batch_id):
+        os.rename(f"{landing}/gone.csv", f"{local(run)}/gone.csv")
+        raise InterruptedError("stopped between listing and reading")
+
+    stream = export_lines(spark, landing, streaming=True)
+    with pytest.raises(StreamingQueryException):
+        stream.writeStream.foreachBatch(vanish).option("checkpointLocation", paths["checkpoint"]).trigger(availableNow=True).start().awaitTermination()
+    run_producer(spark, landing, topic, paths["checkpoint"], ledger_dir=f"{run}/ledger")
+    land(landing, "later.csv", [record("3", "d")], 1_700_000_003)
+    run_producer(spark, landing, topic, paths["checkpoint"], ledger_dir=f"{run}/ledger")
+    rows = file_ledger(spark, landing, paths["checkpoint"], f"{run}/ledger").collect()
+    assert sorted(map(tuple, rows)) == [("a b.csv", "published", 3), ("gone.csv", "vanished", 0), ("later.csv", "published", 1), ("none.csv", "published", 0)]
+    assert read_published(spark, topic).count() == 4
+
+
+def test_records_published_twice_are_logged_once(spark):
+    run = new_run_dir(spark, "repeats")
+    landing, topic = f"{local(run)}/landing", MessageTable(f"{run}/topic")
+    table = DocumentTable.create(spark, f"{run}/table")
+    land(landing, "a.csv", [record("1", "a"), record("1", "a"), record("2", "b")], 1_700_000_000)
+    os.makedirs(local(topic.path))
+    for attempt in (0, 1):  # a publisher that lost its checkpoint sends everything again
+        run_producer(spark, landing, MessageTable(f"{run}/sent-{attempt}"), f"{run}/ckpt-{attempt}")
+        os.rename(f"{local(run)}/sent-{attempt}/batch_id=0", f"{local(topic.path)}/batch_id={attempt}")
+        cons.run_consumer(spark, topic, table, f"{run}/consumer", drop_repeats_within="1 day")
+    assert sorted(r["key"] for r in cons.changes(table).collect()) == ["1", "1", "2"]
+
+
+def test_state_of_dropped_repeats_stays_flat(spark):
+    run = new_run_dir(spark, "flat-state")
+    topic, table, states = MessageTable(f"{run}/topic"), DocumentTable.create(spark, f"{run}/table"), []
+    for batch in range(4):
+        row = spark.createDataFrame([(f"k{batch}", '{"_id":"x"}', 0, batch)], "key string, value string, partition int, offset long")
+        row.selectExpr("cast(key AS binary) AS key", "cast(value AS binary) AS value", "'items' AS topic", "partition", "offset").write.parquet(f"{topic.path}/batch_id={batch}")
+        query = cons.run_consumer(spark, topic, table, f"{run}/consumer", drop_repeats_within="1 second")
+        states.append(query.lastProgress["stateOperators"][0]["numRowsTotal"])
+        time.sleep(2.2)  # longer than a record is remembered
+    assert max(states) <= 2
+    assert cons.changes(table).count() == 4
