@@ -1,11 +1,16 @@
 """Byte-level BPE encoding and decoding as a reduction over a tree.
 
-A text is split by the tokenizer's pattern, and the pieces' tokens are joined in
-order. A long piece is halved again and again; short ends are merged by rank.
-Two neighbours are joined by encoding a window around their boundary anew. It
-grows until its first and last token come out as before: a token sequence is an
-encoding exactly if each two neighbouring tokens are one, so nothing outside
-the window can change then. Decoding joins the tokens' bytes.
+A text is halved again and again. Short parts are cut into pieces by the
+tokenizer's pattern. Two neighbours are joined by cutting a window around their
+boundary anew, which grows until it meets a cut of the right neighbour: the
+pattern never looks back, so all later cuts stay. The cuts before the window stay
+because the pattern looks at most three characters past a piece's end.
+
+A piece is encoded on its own. Long ones are halved too, and short ends merged by
+rank. Here the window grows until its first and last token come out as before: a
+token sequence is an encoding exactly if each two neighbouring tokens are one, so
+nothing outside the window can change then. Decoding joins the tokens' bytes up a
+tree of halves.
 
 Null texts count as empty and have no tokens.
 """
@@ -15,6 +20,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +35,10 @@ from docflow.plans.tables import read_table
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: How far past a piece's end the pattern may look.
+LOOKAHEAD = 3
+LEAF_CHARACTERS = 1_000
+LEAF_TOKENS = 1_000
 LEAF_BYTES = 32
 CACHED_PIECES = 400_000
 
@@ -36,13 +46,45 @@ CACHED_PIECES = 400_000
 class ByteBPE(dict):
     """Encoder for a rank file. As a dictionary it holds, for pieces of text, their ids as 32-bit integers."""
 
-    def __init__(self, path: str, pattern: str = PATTERN, leaf_bytes: int = LEAF_BYTES):
+    def __init__(self, path: str, pattern: str = PATTERN, leaf_bytes: int = LEAF_BYTES, leaf_characters: int = LEAF_CHARACTERS):
         super().__init__()
         with open(path, "rb") as file:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.split = regex.compile(pattern).findall
         self.leaf_bytes = leaf_bytes
+        self.leaf_characters = leaf_characters
+
+    def pieces(self, text: str) -> list[str]:
+        """Matches of the split pattern in ``text``, by halves."""
+        if len(text) <= self.leaf_characters:
+            return self.split(text)
+        middle = len(text) // 2
+        return self.joined_pieces(self.pieces(text[:middle]), self.pieces(text[middle:]))
+
+    def joined_pieces(self, left: list[str], right: list[str]) -> list[str]:
+        """Pieces of two neighbouring texts from the pieces of each; ``left`` is extended to hold them."""
+        kept, unsettled = len(left), 0
+        while kept and unsettled < LOOKAHEAD:
+            kept -= 1
+            unsettled += len(left[kept])
+        begin, size = "".join(left[kept:]), 4
+        del left[kept:]
+        while True:
+            window = self.split(begin + "".join(right[:size]))
+            if size >= len(right):
+                left += window
+                return left
+            cuts = {place: k for k, place in enumerate(accumulate(map(len, right[:size]), initial=len(begin)))}
+            settled = max(cuts) - LOOKAHEAD
+            for k, place in enumerate(accumulate(map(len, window))):
+                if place > settled:
+                    break
+                if place in cuts:
+                    left += window[:k + 1]
+                    left += islice(right, cuts[place], None)
+                    return left
+            size *= 2
 
     def merged(self, piece: bytes) -> list[int]:
         """Merge the neighbours of lowest rank until none has a rank."""
@@ -92,10 +134,14 @@ class ByteBPE(dict):
 
     def encode(self, text: str) -> bytes:
         """The text's ids as 32-bit integers end to end."""
-        return b"".join(map(self.__getitem__, self.split(text)))
-
-    def decode(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+        return b"".join(map(self.__getitem__, self.pieces(text)))
+
+    def decode(self, ids: list[int]) -> bytes:
+        """The bytes of a token sequence, by halves."""
+        if len(ids) <= LEAF_TOKENS:
+            return b"".join(map(self.tokens.__getitem__, ids))
+        middle = len(ids) // 2
+        return self.decode(ids[:middle]) + self.decode(ids[middle:])
 
 
 @lru_cache(maxsize=1)

@@ -31,6 +31,7 @@ from docflow.workspace import new_run_dir
 END_TOKEN = 2
 DICTIONARY_BYTES = 1 << 15
 DICTIONARY_DOCUMENTS = 1_000
+PIECE_CHARACTERS = 4_000
 LEVEL = 3
 
 _BLOCKS = "part int, part_start long, first_doc long, last_doc long, doc_ids array<long>, tokens array<int>, ends array<int>, dictionary string, payload binary"
@@ -46,17 +47,23 @@ def _serialized(part: pa.RecordBatch, tokenizer: str, end_token: int) -> tuple[n
 
 
 def train_dictionary(docs: DataFrame, tokenizer: str, end_token: int = END_TOKEN, documents: int = DICTIONARY_DOCUMENTS) -> bytes:
-    """A zstandard dictionary from the serialized ids of at most ``documents`` documents, those first by a hash of their id.
+    """A zstandard dictionary from the serialized ids of one piece each of at most ``documents`` documents.
 
+    The documents are first by a hash, and pieces lie anywhere in them. A character has at
+    most four bytes and a byte at most one id, so the driver takes at most 16 x
+    ``PIECE_CHARACTERS`` bytes a document (64 MB), and usually a few, however long texts are.
     Empty if they hold too little to learn from; files are then compressed without one.
     """
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
+    order = F.xxhash64("doc_id", "text")
+    start = F.pmod(order, F.greatest(F.char_length("text") - PIECE_CHARACTERS, F.lit(0)) + 1) + 1
+    chosen = docs.select(order.alias("order"), F.substr("text", start.cast("int"), F.lit(PIECE_CHARACTERS)).alias("text"))
 
     def serialize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             yield pa.RecordBatch.from_arrays([pa.array([bytes(x) for x in _serialized(part, tokenizer, end_token)[1]], pa.binary())], names=["ids"])
 
-    samples = [bytes(row["ids"]) for row in docs.join(F.broadcast(chosen), "doc_id", "left_semi").select("text").mapInArrow(serialize, "ids binary").collect()]
+    pieces = chosen.orderBy("order", "text").limit(documents).select("text")
+    samples = [bytes(row["ids"]) for row in pieces.mapInArrow(serialize, "ids binary").collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:
