@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from docflow import schemas
 from docflow.operators.items import item_documents, record_rejects, typed_records
-from docflow.operators.reshape import document_flat_view
+from docflow.operators.reshape import document_flat_view, payload_flat_view
+from docflow.plans.documents import resolved_documents
 from docflow.sources.landing import landed_files, read_item_exports
+from docflow.streaming.consumer import PARSED
+from docflow.workspace import new_run_dir
 
 
 def item_records(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -28,6 +31,19 @@ def quarantined_records(spark: SparkSession, landing_dir: str) -> DataFrame:
     return record_rejects(typed_records(read_item_exports(spark, landing_dir), keep=["path"]))
 
 
+def write_exports(documents: DataFrame, landing_dir: str) -> None:
+    """Write parsed documents as CSV exports that the producer can load again, to move or restore a catalogue.
+
+    ``documents`` has ``key`` and the payload's fields; the key becomes the ``_id``. Documents
+    whose key or type is null or empty are left out, as a reader would quarantine them.
+    """
+    whole = documents.where("key <> '' AND type <> ''")
+    flat = payload_flat_view(whole, keep=["key"]).drop(schemas.ID_COLUMN).withColumnRenamed("key", schemas.ID_COLUMN)
+    flat.select(*schemas.COLUMN_NAMES).write.csv(
+        landing_dir, header=True, quote='"', escape='"', quoteAll=True, lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+    )
+
+
 def file_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per landed file: its record count, how many were quarantined, and its distinct non-null ids."""
     records = typed_records(read_item_exports(spark, landing_dir), keep=["path"])
@@ -43,3 +59,10 @@ def file_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
         F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected"),
         F.coalesce("distinct_ids", F.lit(0)).cast("long").alias("distinct_ids"),
     )
+
+
+def catalogue_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of the exports written for the topic's current documents, as the producer would read them."""
+    landing = f"{new_run_dir(spark, 'export')}/landing"
+    write_exports(resolved_documents(spark, tables_dir, PARSED, "exported"), landing)
+    return item_records(spark, landing).drop("path")

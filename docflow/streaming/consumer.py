@@ -234,15 +234,15 @@ def write_resolved(table: DocumentTable, mode: str = RAW) -> int | None:
     return through
 
 
-def current_documents(table: DocumentTable, mode: str = RAW, keep_first: bool = False) -> DataFrame:
+def current_documents(table: DocumentTable, mode: str = RAW, keep_first: bool = False, with_order: bool = False) -> DataFrame:
     """The table's current rows: per key the change with the greatest (record order, offset, partition).
 
     When a resolved copy exists, only the batches after it are read from the
     log; when there are none, the copy is returned as it is stored. With ``keep_first`` the smallest instead, for tables filled by a
-    de-duplicating consumer.
+    de-duplicating consumer. ``with_order`` adds each row's ``record_order``.
     """
     log = changes(table, mode)
-    values = [c for c in log.columns if c not in ("key", *MESSAGE_ORDER)]
+    values = [c for c in log.columns if c not in ("key", *MESSAGE_ORDER)] + ["record_order"] * with_order
     if keep_first:
         return first_per_key(log, "key", MESSAGE_ORDER, values)
     copy, through = _resolved_copy(table, mode)

@@ -3,7 +3,8 @@
 A snapshot stores the resolved table (one row per key) so that reads need not
 resolve the whole change log. Compaction builds the next snapshot from the
 previous one plus only the changes that arrived since: per key the newest
-change wins, else the previous snapshot's row. The new snapshot is written as
+change wins, else the previous snapshot's row. A late change whose record is
+older than the stored one, by the order both carry, doesn't replace it. The new snapshot is written as
 a new version beside the previous one, which stays readable.
 """
 
@@ -18,7 +19,7 @@ from docflow.streaming.consumer import MESSAGE_ORDER, RAW, changes, current_docu
 from docflow.tables.document_table import DocumentTable
 from docflow.tables.saves import saved_documents
 
-SNAPSHOT_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
+SNAPSHOT_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in ("key", "value", "record_order")])
 
 MESSAGE = "message"
 SAVE = "save"
@@ -27,8 +28,13 @@ SNAPSHOT = "snapshot"
 
 def write_snapshot(table: DocumentTable, version: int) -> DataFrame:
     """Resolve the table's current raw documents and store them as snapshot ``version``."""
-    target = table.write_snapshot(current_documents(table, RAW).select("key", "value"), version)
-    return table.spark.read.schema(SNAPSHOT_SCHEMA).parquet(target)
+    table.write_snapshot(current_documents(table, RAW, with_order=True).select(*SNAPSHOT_SCHEMA.names), version)
+    return read_snapshot(table, version)
+
+
+def read_snapshot(table: DocumentTable, version: int) -> DataFrame:
+    """``key`` and ``value`` of every document in snapshot ``version``."""
+    return table.read_snapshot(version, SNAPSHOT_SCHEMA).select("key", "value")
 
 
 def changes_since(table: DocumentTable, after_batch_id: int) -> DataFrame:
@@ -38,13 +44,11 @@ def changes_since(table: DocumentTable, after_batch_id: int) -> DataFrame:
 
 def compact(table: DocumentTable, base_version: int, after_batch_id: int, new_version: int) -> DataFrame:
     """Snapshot ``new_version`` = snapshot ``base_version`` overlaid with the changes after ``after_batch_id``."""
-    base = table.read_snapshot(base_version, SNAPSHOT_SCHEMA).select(
-        "key", "value", F.lit(0).alias("layer")
-    )
+    base = table.read_snapshot(base_version, SNAPSHOT_SCHEMA).withColumn("layer", F.lit(0))
     newer = changes_since(table, after_batch_id).withColumn("layer", F.lit(1))
-    merged = latest_per_key(newer.unionByName(base, allowMissingColumns=True), "key", ["layer", *MESSAGE_ORDER], ["value"])
-    target = table.write_snapshot(merged, new_version)
-    return table.spark.read.schema(SNAPSHOT_SCHEMA).parquet(target)
+    merged = latest_per_key(newer.unionByName(base, allowMissingColumns=True), "key", ["record_order", "layer", "offset", "partition"], ["value", "record_order"])
+    table.write_snapshot(merged, new_version)
+    return read_snapshot(table, new_version)
 
 
 def scan_with_saves(table: DocumentTable) -> DataFrame:

@@ -4,9 +4,14 @@ import json
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import bruteforce as bf
 from docflow.plans import documents as docs
+from docflow.streaming.consumer import consume_bounded
+from docflow.tables.document_table import DocumentTable
+from docflow.tables.snapshots import compact, write_snapshot
+from docflow.workspace import new_run_dir
 from sqlcheck import assert_matches_sql
 
 CASES = [
@@ -163,3 +168,17 @@ def test_number_ids_keep_the_spelling_of_the_documents_own_id(spark):
     }
     rows = spark.createDataFrame([(b,) for b in bodies], "body string").withColumn("parsed", F.from_json("body", "_id string")["_id"])
     assert {r["body"]: r["id"] for r in rows.select("body", id_as_written("body", "parsed").alias("id")).collect()} == bodies
+
+
+def test_a_late_older_record_does_not_replace_a_newer_one_at_compaction(spark):
+    from docflow.sources.topic import order_headers
+
+    table = DocumentTable.create(spark, f"{new_run_dir(spark, 'late')}/table")
+    for batch, (order, value) in enumerate([("2", "new"), ("1", "old"), ("3", "newest")]):
+        row = spark.createDataFrame([("k", f'{{"_id":"{value}"}}', 0, batch)], "key string, value string, partition int, offset long")
+        consume_bounded(table, row.withColumn("headers", order_headers(F.lit(order))), batch_id=batch)
+        if batch == 0:
+            write_snapshot(table, 0)
+        else:
+            kept = compact(table, batch - 1, batch - 1, batch).collect()
+            assert [tuple(r) for r in kept] == [("k", '{"_id":"new"}' if batch == 1 else '{"_id":"newest"}')]
