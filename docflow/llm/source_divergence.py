@@ -1,19 +1,14 @@
 """How the words of each source differ from those of the other sources and of its language.
 
-Counts come from chunks, the stretches between white space. Each document's
-chunks are counted where the document lies, and a task sums up the counts of its
-documents before they move. They meet by chunk, so that every distinct chunk is
-split into terms once, however often it occurs, and its terms join its counts.
+Each document's terms are counted where the document lies, and a task sums up
+the counts of its documents before they move. So a term moves once or a few
+times from each task, and only counts of the same term meet.
 
 Terms are runs of letters (A-Z in lower case) and of any characters beyond ASCII.
 A language keeps the terms that stand in at least three of its documents. A
 source gives each kept term a smoothed share in billionths, and two shares p and
 q differ by floor((p - q)^2 / q).
 
-Three documents are as good as more. So a count carries ``documents``, its least
-and its greatest: fewer than three are all named by these two, and counts of a
-rare term can be put together without taking a document for two.
-
 Every row is a document, repeated rows and rows without an id included. Null
 text, language and source count as empty text.
 """
@@ -29,101 +24,63 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docflow.llm.stored import stored
-from docflow.llm.text_arrays import text_slices
+from docflow.llm.text_arrays import LOWER, byte_table, text_bytes, text_slices, word_spans
 from docflow.plans.tables import read_table
 
 LEAST_DOCUMENTS = 3
 MOST_TERMS = 200
 BLOCK_TERMS = 8_192
 
-#: Rows that a task gathers before it sums them up.
-GATHERED_ROWS = 3 << 19
-
-_NOT_TERM = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
-_COUNTS = "n long, documents long, least long, greatest long"
-
-
-def _summed(rows: pa.Table, word: str) -> pa.Table:
-    """One row for each ``lang``, ``source`` and ``word``; see above for what becomes of its documents."""
-    keys = ["lang", "source", word]
-    rows = rows.set_column(rows.column_names.index("greatest"), "greatest", pc.coalesce(rows["greatest"], rows["least"]))
-    totals = rows.group_by(keys, use_threads=False).aggregate([("n", "sum"), ("documents", "max"), ("least", "min"), ("greatest", "max")])
-    totals = totals.rename_columns([*keys, "n", "documents", "least", "greatest"])
-    rare = pc.and_kleene(pc.less(totals["documents"], LEAST_DOCUMENTS), pc.less(totals["least"], totals["greatest"]))
-    if rows.num_rows == totals.num_rows or not pc.any(rare).as_py():
-        return totals
-    named = pa.concat_tables([rows.select([*keys, end]).rename_columns([*keys, "document"]) for end in ("least", "greatest")])
-    told_apart = named.group_by(keys, use_threads=False).aggregate([("document", "count_distinct")])  # in the same order: first seen, first out
-    documents = pc.if_else(rare, told_apart["document_count_distinct"], totals["documents"])
-    return totals.set_column(len(keys) + 1, "documents", documents)
-
-
-def _packed(rows: pa.Table) -> list[pa.RecordBatch]:
-    """The rows as they move, without what need not: documents that are three or more, and a greatest that is the least."""
-    none, many = pa.scalar(None, pa.int64()), pc.greater_equal(rows["documents"], LEAST_DOCUMENTS)
-    greatest = pc.if_else(pc.or_(many, pc.equal(rows["least"], rows["greatest"])), none, rows["greatest"])
-    least = pc.if_else(many, none, rows["least"])
-    documents = pc.min_element_wise(rows["documents"], LEAST_DOCUMENTS)
-    return pa.table([*rows.columns[:-3], documents, least, greatest], rows.column_names).to_batches(max_chunksize=1 << 16)
-
-
-def _gathered(tables: Iterable[pa.Table], word: str) -> Iterator[pa.RecordBatch]:
-    """The tables' rows summed up, as far as a bounded number of rows in memory allows."""
-    waiting, rows = [], 0
-    for table in tables:
-        waiting.append(table)
-        rows += table.num_rows
-        if rows >= GATHERED_ROWS:
-            whole = _summed(pa.concat_tables(waiting), word)
-            waiting, rows = [whole], whole.num_rows
-            if rows >= GATHERED_ROWS * 3 // 4:
-                yield from _packed(whole)
-                waiting, rows = [], 0
-    if waiting:
-        yield from _packed(_summed(pa.concat_tables(waiting), word))
+#: Bytes of counts that a task gathers before it sums them up.
+GATHERED_BYTES = 32 << 20
 
+_TERM = byte_table([*range(97, 123), *range(128, 256)])  # of lower-cased text
 
-def chunk_counts(docs: DataFrame) -> DataFrame:
-    """How often each chunk stands in each ``lang`` and ``source``: partial counts, one or a few from each task."""
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def tables() -> Iterator[pa.Table]:
-            for part in text_slices(batches):
-                chunks = pc.ascii_split_whitespace(part.column("text"))
-                listed = pa.table({"at": pc.list_parent_indices(chunks), "chunk": pc.list_flatten(chunks)})
-                own = listed.filter(pc.not_equal(listed["chunk"], "")).group_by(["at", "chunk"], use_threads=False).aggregate([([], "count_all")])
-                document = part.column("document").take(own["at"].combine_chunks())
-                yield pa.table({
-                    "lang": part.column("lang").take(own["at"].combine_chunks()), "source": part.column("source").take(own["at"].combine_chunks()), "chunk": own["chunk"],
-                    "n": own["count_all"], "documents": pa.repeat(pa.scalar(1, pa.int64()), own.num_rows), "least": document, "greatest": document,
-                })
+def _document_terms(part: pa.RecordBatch, groups: dict[tuple[str, str], int]) -> pa.Table:
+    """Each document's distinct terms with their number ``n``; ``group`` numbers its language and source in ``groups``."""
+    data, offsets = text_bytes(part.column("text"))
+    data = LOWER[data]
+    starts, ends, rows = word_spans(data, offsets, _TERM)
+    bounds = np.append(0, np.cumsum(ends - starts)).astype(np.int32)
+    terms = pa.StringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(data[_TERM[data]])).dictionary_encode()
+    own, n = np.unique(rows * len(terms.dictionary) + terms.indices.to_numpy(), return_counts=True)
+    rows, codes = np.divmod(own, max(1, len(terms.dictionary)))
+    numbers = [groups.setdefault(pair, len(groups)) for pair in zip(part.column("lang").to_pylist(), part.column("source").to_pylist())]
+    return pa.table({"group": np.array(numbers, np.int32)[rows], "term": terms.dictionary.take(pa.array(codes)), "n": n, "documents": np.ones(len(n), np.int64)})
 
-        return _gathered(tables(), "chunk")
 
-    return docs.select("lang", "source", "text", F.monotonically_increasing_id().alias("document")).mapInArrow(count, f"lang string, source string, chunk string, {_COUNTS}")
+def _summed(tables: list[pa.Table]) -> pa.Table:
+    totals = pa.concat_tables(tables).group_by(["group", "term"], use_threads=False).aggregate([("n", "sum"), ("documents", "sum")])
+    return totals.rename_columns(["group", "term", "n", "documents"])
 
 
-def term_counts(chunks: DataFrame) -> DataFrame:
-    """``n`` occurrences and ``documents`` (exact below three) of each term in each ``lang`` and ``source``, all rows of a term in one partition."""
+def _partial_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of a task's documents, summed up as far as a bounded number of bytes in memory allows."""
+    groups: dict[tuple[str, str], int] = {}
 
-    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def tables() -> Iterator[pa.Table]:
-            for batch in batches:
-                distinct = batch.column("chunk").dictionary_encode()
-                terms = pc.ascii_lower(pc.replace_substring_regex(distinct.dictionary, pattern=_NOT_TERM, replacement=" "))
-                terms = pc.ascii_split_whitespace(terms).take(distinct.indices)
-                rows = pa.table(batch.drop_columns(["chunk"]).take(pc.list_parent_indices(terms)).columns + [pc.list_flatten(terms)], [*batch.schema.names[:2], *batch.schema.names[3:], "term"])
-                yield rows.filter(pc.not_equal(rows["term"], ""))
+    def named(counts: pa.Table) -> list[pa.RecordBatch]:
+        langs, sources = (pa.array(names, pa.string()).take(counts["group"].combine_chunks()) for names in zip(*groups))
+        return pa.table({"lang": langs, "source": sources, "term": counts["term"], "n": counts["n"], "documents": counts["documents"]}).to_batches(max_chunksize=1 << 16)
 
-        for batch in _gathered(tables(), "term"):
-            yield batch
+    waiting, size = [], 0
+    for part in text_slices(batches):
+        waiting.append(_document_terms(part, groups))
+        size += waiting[-1].nbytes
+        if size >= GATHERED_BYTES:
+            waiting = [_summed(waiting)]
+            size = waiting[0].nbytes
+            if size >= GATHERED_BYTES * 3 // 4:
+                yield from named(waiting[0])
+                waiting, size = [], 0
+    if waiting:
+        yield from named(_summed(waiting))
 
-    met = chunks.repartition("chunk").sortWithinPartitions("chunk")
-    rows = met.mapInArrow(split, f"lang string, source string, term string, {_COUNTS}").repartition("lang", "term")
-    named = rows.select("*", F.posexplode(F.array("least", "greatest")).alias("at", "document"))
-    return named.groupBy("lang", "source", "term").agg(
-        F.sum(F.when(F.col("at") == 0, F.col("n")).otherwise(0)).alias("n"), F.greatest(F.max("documents"), F.count_distinct("document")).alias("documents")
-    )
+
+def term_counts(docs: DataFrame) -> DataFrame:
+    """``n`` occurrences and number of ``documents`` of each term in each ``lang`` and ``source``, all rows of a term in one partition."""
+    partial = docs.select("lang", "source", "text").mapInArrow(_partial_counts, "lang string, source string, term string, n long, documents long")
+    return partial.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
 
 
 def _share(count: Column | str, total: str, terms: str) -> Column:
@@ -169,7 +126,7 @@ def source_pairs(groups: DataFrame, shares: DataFrame) -> DataFrame:
 def source_divergence(docs: DataFrame, most_terms: int = MOST_TERMS) -> DataFrame:
     """For each ``lang`` and ``source``, ranked by ``value``: the other sources (part ``pair``) and up to ``most_terms`` terms it uses more than its language does (part ``term``)."""
     docs = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    counts = term_counts(chunk_counts(docs))
+    counts = term_counts(docs)
     in_lang = "over (partition by lang, term)"
     used = counts.select("lang", "source", "term", "n", F.expr(f"sum(n) {in_lang}").alias("lang_n"), F.expr(f"sum(documents) {in_lang}").alias("documents"))
     used = stored(used.where(F.col("documents") >= LEAST_DOCUMENTS).drop("documents"), "kept-terms")

@@ -6,9 +6,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from docflow.llm import source_divergence
 from docflow.llm.centroids import embedding_clusters
 from docflow.llm.quality_rules import document_quality_rules, most_allowed
 from docflow.llm.source_divergence import document_source_divergence
@@ -59,6 +61,20 @@ def test_source_divergence(spark, tmp_path):
     assert sorted(map(tuple, found.collect())) == sorted(divergence([r[1:] for r in rows]))
 
 
+def test_term_counts_are_gathered_in_bounded_memory(monkeypatch):
+    rng = random.Random(9)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=8)) for _ in range(2_000)) for _ in range(400)]
+    batches = pa.table({"lang": ["en"] * 400, "source": ["a", "b"] * 200, "text": texts}).to_batches(max_chunksize=40)
+    monkeypatch.setattr(source_divergence, "GATHERED_BYTES", 1 << 20)
+    before, most, found = pa.total_allocated_bytes(), 0, Counter()
+    for piece in source_divergence._partial_counts(batches):
+        most = max(most, pa.total_allocated_bytes() - before)
+        for row in piece.to_pylist():
+            found[row["source"], row["term"]] += row["n"]
+    assert most < 12 << 20  # all counts together take more than 16 MB
+    assert found == Counter((source, term) for source, text in zip(["a", "b"] * 200, texts) for term in text.split())
+
+
 def test_no_documents_diverge(spark, tmp_path):
     folder = written(spark, tmp_path, documents=([], "doc_id long, lang string, source string, text string"))
     assert document_source_divergence(spark, folder).count() == 0
