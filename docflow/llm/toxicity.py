@@ -22,6 +22,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +31,6 @@ from docflow.llm.stored import stored
 from docflow.llm.text_arrays import LOWER, byte_table, rolling, text_bytes, text_slices, word_spans
 from docflow.plans.tables import read_table
 
-TRAINING_ROWS = 20_000
 FEATURES = 1_024
 LEAST_DOCUMENTS = 5
 THRESHOLD = 0.3
@@ -225,31 +226,18 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
-def fit_logistic(rows: np.ndarray, columns: np.ndarray, width: int, y: np.ndarray, ridge: float = 1.0, rounds: int = 500) -> tuple[np.ndarray, float]:
-    """Weights and intercept of a ridge-penalised logistic model, by accelerated gradient steps.
+def fit_logistic(rows: DataFrame, width: int, ridge: float = 1.0) -> tuple[np.ndarray, float]:
+    """Weights and intercept of a ridge-penalised logistic model of ``toxic`` (0 or 1).
 
-    ``rows`` and ``columns`` name the ones in a matrix of zeros and ones, one row for each label in ``y``.
+    ``found`` lists the numbers, below ``width``, of a row's features. Rows that
+    are alike are learned from once, with their number as weight.
     """
-    penalty = np.append(np.full(width, ridge), 0)
-
-    def times(w: np.ndarray) -> np.ndarray:
-        return np.bincount(rows, w[columns], minlength=len(y)) + w[-1]
-
-    def back(v: np.ndarray) -> np.ndarray:
-        return np.append(np.bincount(columns, v[rows], minlength=width), v.sum())
-
-    v = np.ones(width + 1)
-    for _ in range(20):
-        v = back(times(v))
-        largest = np.linalg.norm(v)
-        v /= largest
-    step = 1 / (0.3 * largest + ridge)
-    w = before = np.zeros(width + 1)
-    for k in range(rounds):
-        ahead = w + (k / (k + 3)) * (w - before)
-        gradient = back(1 / (1 + np.exp(-np.clip(times(ahead), -30, 30))) - y) + penalty * ahead
-        before, w = w, ahead - step * gradient
-    return w[:-1], float(w[-1])
+    alike = stored(rows.groupBy("toxic", F.col("found").cast("array<string>").alias("found")).agg(F.count(F.lit(1)).cast("double").alias("n")), "toxicity-patterns")
+    vectors = CountVectorizerModel.from_vocabulary([str(k) for k in range(width)], inputCol="found", outputCol="features")
+    total = alike.agg(F.sum("n")).first()[0]
+    learner = LogisticRegression(labelCol="toxic", weightCol="n", regParam=ridge / total, standardization=False, maxIter=200)
+    fitted = learner.fit(vectors.transform(alike))
+    return fitted.coefficients.toArray(), fitted.intercept
 
 
 def frequent_words(texts: DataFrame, most: int = VOCABULARY) -> dict[str, float]:
@@ -260,24 +248,17 @@ def frequent_words(texts: DataFrame, most: int = VOCABULARY) -> dict[str, float]
     return {row["word"]: math.log(row["n"] / total) for row in rows}
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> ToxicityModel:
-    """Learn the character model from all ``docs`` and the weights from ``labels`` (doc_id, toxic).
-
-    At most ``training_rows`` labelled documents, those first by a hash of their
-    id, are learned from; their number bounds what the Spark driver holds.
-    """
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn the character model from all ``docs`` and the weights from every document in ``labels`` (doc_id, toxic)."""
     model = ToxicityModel(Restorer(character_counts(docs)), np.zeros(0, np.int64), np.zeros(0), -30.0)
-    chosen = (
-        labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)
-    )
-    sample = stored(docs.select("doc_id", "text").join(chosen, "doc_id"), "toxicity-sample")
-    totals = {row["toxic"]: row["n"] for row in sample.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
+    marks = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    labelled = stored(docs.select("doc_id", "text").join(marks, "doc_id"), "toxicity-labelled")
+    totals = {row["toxic"]: row["n"] for row in labelled.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     if not toxic or not clean:
         model.intercept = 30.0 if toxic else -30.0
         return model
-    model.restorer = Restorer(model.restorer.counts, frequent_words(sample))
+    model.restorer = Restorer(model.restorer.counts, frequent_words(labelled))
 
     def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -293,7 +274,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINI
                     yield pa.RecordBatch.from_arrays([pa.array(h[first]), pa.array(np.add.reduceat(label[d].astype(np.int64), first)), pa.array(np.diff(np.append(first, len(h))))], names=["feature", "toxic", "n"])
 
     share = toxic / (toxic + clean)
-    counted = sample.mapInArrow(listed, "feature long, toxic long, n long").groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
+    counted = labelled.mapInArrow(listed, "feature long, toxic long, n long").groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
     gain = (F.col("toxic") - F.col("n") * share) / F.sqrt(F.col("n") * (share * (1 - share)))
     best = counted.where(F.col("toxic") >= LEAST_DOCUMENTS).orderBy(gain.desc(), "feature").limit(FEATURES).collect()
     model.features = np.sort(np.array([row["feature"] for row in best], np.int64))
@@ -307,13 +288,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINI
             cuts = np.searchsorted(rows, np.arange(part.num_rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays([part.column("toxic"), pa.ListArray.from_arrays(cuts, found.astype(np.int32))], names=["toxic", "found"])
 
-    rows = sample.select("toxic", "text").mapInArrow(marked, "toxic int, found array<int>").collect()
-    model.weights, model.intercept = fit_logistic(
-        np.repeat(np.arange(len(rows)), [len(row["found"]) for row in rows]),
-        np.array([k for row in rows for k in row["found"]], np.int64),
-        len(model.features),
-        np.array([row["toxic"] for row in rows]),
-    )
+    rows = labelled.select("toxic", "text").mapInArrow(marked, "toxic int, found array<int>")
+    model.weights, model.intercept = fit_logistic(rows, len(model.features))
     return model
 
 

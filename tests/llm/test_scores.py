@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from docflow.llm.quality import fit_additive, fit_quality, score_quality
@@ -48,6 +49,16 @@ def test_each_disguise_is_restored_and_scored(spark):
     assert [r["toxicity"] >= 0.3 for r in scored.orderBy("doc_id").collect()] == [True, True, True, True, False]
 
 
+def test_toxicity_is_learned_from_every_labelled_document(spark):
+    ids = [r["id"] for r in spark.range(20_100).orderBy(F.xxhash64("id"), "id").collect()]
+    # An invented insult that stands only in the last of very many labelled documents, by a hash of their ids.
+    rows = [(k, f"plain words {'mudbrain' if place >= 20_000 else 'here'}", int(place >= 20_000)) for place, k in enumerate(ids)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    tried = spark.createDataFrame([(1, "you mudbrain"), (2, "plain words")], "doc_id long, text string")
+    assert [r["toxicity"] >= 0.3 for r in score_toxicity(tried, model).orderBy("doc_id").collect()] == [True, False]
+
+
 def test_no_labels_and_no_documents(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
