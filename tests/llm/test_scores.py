@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from docflow.llm.quality import fit_additive, fit_quality, score_quality
-from docflow.llm.toxicity import Restorer, character_counts, fit_toxicity, score_toxicity
+from docflow.llm.toxicity import Restorer, character_counts, fit_toxicity, score_toxicity, without_toxic
 
 # Invented insults, so that the test holds no real ones.
 INSULTS = ["grumblesnout", "mudbrain", "wobblehead"]
@@ -59,6 +59,17 @@ def test_toxicity_is_learned_from_every_labelled_document(spark):
     assert [r["toxicity"] >= 0.3 for r in score_toxicity(tried, model).orderBy("doc_id").collect()] == [True, False]
 
 
+def test_toxic_documents_are_left_out_by_every_label(spark, tmp_path):
+    learned = spark.range(28_000).where(F.crc32(F.col("id").cast("string")) % 4 != 2).orderBy(F.xxhash64("id"), "id").collect()
+    # Again an invented insult that stands only in the last labelled documents.
+    rows = [(r["id"], f"plain words {'mudbrain' if place >= 20_000 else 'here'}", int(place >= 20_000)) for place, r in enumerate(learned)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    docs.select("doc_id", "toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = without_toxic(spark, docs.drop("toxic"), str(tmp_path))
+    assert len(rows) > 20_500 and kept.count() == 20_000
+    assert kept.where("text like '%mudbrain%'").count() == 0
+
+
 def test_no_labels_and_no_documents(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
