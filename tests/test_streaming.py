@@ -7,7 +7,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from docflow.sources.topic import MESSAGE_SCHEMA, MessageTable
+from docflow.sources.topic import MESSAGE_SCHEMA, MessageTable, write_message_files
 from docflow.streaming import consumer as cons
 from docflow.streaming.producer import read_published, run_producer, start_producer
 from docflow.tables.document_table import DocumentTable, TableNotFoundError
@@ -262,3 +262,48 @@ def test_a_second_resolve_reads_only_new_batches(spark, run):
     one = found.where(F.col("key").isin("k00001"))
     assert [r["value"] for r in one.collect()] == ['{"_id":"k1","v":2}']
     assert "PushedFilters: [IsNotNull(key), EqualTo(key,k00001)]" in one._jdf.queryExecution().toString()
+
+
+def test_readers_side_by_side_read_each_message_once_under_the_cap(spark, run):
+    topic = MessageTable(f"{run}/topic", records_per_file=3, readers=4)
+    table = DocumentTable.create(spark, f"{run}/table")
+
+    def publish(batch_id, numbers):
+        rows = [(f"k{i % 5}", f'{{"_id":"k{i % 5}","n":{i}}}', i % 2, i) for i in numbers]
+        write_message_files(_messages(spark, rows).coalesce(1), topic, batch_id)
+        cons.run_consumers(spark, topic, table, f"{run}/ckpt", max_messages_per_trigger=3)
+
+    publish(0, range(30))
+    assert {r["batch_id"] // cons.READER_BATCHES for r in cons.batch_stats(table).collect()} == {0, 1, 2, 3}
+    publish(1, range(30, 37))
+    assert cons.cap_report(table, 3).first()["max_batch_read"] == 3
+    assert sorted(r["offset"] for r in cons.changes(table).collect()) == list(range(37))
+    assert {k: v["n"] for k, v in _docs(table).items()} == {"k0": 35, "k1": 36, "k2": 32, "k3": 33, "k4": 34}
+
+
+def test_first_message_of_a_key_stays_whichever_reader_meets_it(spark, run):
+    topic = MessageTable(f"{run}/topic", records_per_file=1, readers=2)
+    table = DocumentTable.create(spark, f"{run}/table")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    for batch_id, offsets in enumerate([(5, 6, 7), (8, 4, 9)]):
+        rows = [("k", f'{{"_id":"k","n":{n}}}', 0, n) for n in offsets]
+        write_message_files(_messages(spark, rows).coalesce(1), topic, batch_id)
+        cons.run_consumers(spark, topic, table, f"{run}/ckpt", dedup_first=True, max_messages_per_trigger=1)
+    assert [json.loads(r["value"])["n"] for r in cons.current_documents(table, keep_first=True).collect()] == [4]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+
+
+def test_resolved_copy_leaves_out_no_batch_of_a_slower_reader(spark, run):
+    table = DocumentTable.create(spark, f"{run}/table")
+
+    def store(batch_id, key, n):
+        cons.store_batch(table, _messages(spark, [(key, f'{{"_id":"{key}","n":{n}}}', 0, n)]), batch_id)
+
+    store(0, "a", 1)
+    store(cons.READER_BATCHES + 7, "b", 2)
+    assert cons.write_resolved(table) == cons.READER_BATCHES + 7
+    store(1, "a", 3)  # a lower number than the other reader's, but written later
+    assert {k: v["n"] for k, v in _docs(table).items()} == {"a": 3, "b": 2}
+    cons.write_resolved(table)
+    assert {k: v["n"] for k, v in _docs(table).items()} == {"a": 3, "b": 2}
+    assert cons.newest_batches(table) == [1, cons.READER_BATCHES + 7]
