@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
@@ -52,6 +53,7 @@ _SHOWN = frozenset("abcdefghijklmnopqrstuvwxyz0123456789@$!+")
 _DISGUISED = re.compile(r"[01345789@$!+]|([a-z])\1")
 _CACHED = 40  # longest token whose reading is remembered
 VOCABULARY = 20_000
+FILTER_BITS = 24
 
 
 def character_counts(docs: DataFrame, column: str = "text") -> np.ndarray:
@@ -248,11 +250,29 @@ def frequent_words(texts: DataFrame, most: int = VOCABULARY) -> dict[str, float]
     return {row["word"]: math.log(row["n"] / total) for row in rows}
 
 
+def likely_marked(docs: DataFrame, marks: DataFrame) -> DataFrame:
+    """The ``docs`` whose ``doc_id`` is in ``marks``, and few others, found without moving a text.
+
+    An id is looked up by its hash in a filter of two megabytes, however many ids there are.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << FILTER_BITS))
+    taken = marks.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("row")).agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits"))
+    bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    for batch in taken.toArrow().to_batches():
+        bits[batch.column(0).to_numpy()] = batch.column(1).to_numpy()
+
+    @F.pandas_udf("boolean")
+    def marked(slots: pd.Series) -> pd.Series:
+        return (bits[slots.to_numpy() >> 6] >> (slots & 63)) & 1 == 1
+
+    return docs.where(marked(slot))
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn the character model from all ``docs`` and the weights from every document in ``labels`` (doc_id, toxic)."""
     model = ToxicityModel(Restorer(character_counts(docs)), np.zeros(0, np.int64), np.zeros(0), -30.0)
     marks = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    labelled = stored(docs.select("doc_id", "text").join(marks, "doc_id"), "toxicity-labelled")
+    labelled = stored(likely_marked(docs.select("doc_id", "text"), marks).join(marks, "doc_id"), "toxicity-labelled")
     totals = {row["toxic"]: row["n"] for row in labelled.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     if not toxic or not clean:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from docflow.llm.quality import fit_additive, fit_quality, score_quality
-from docflow.llm.toxicity import Restorer, character_counts, fit_toxicity, score_toxicity, without_toxic
+from docflow.llm.toxicity import Restorer, character_counts, fit_toxicity, likely_marked, score_toxicity, without_toxic
 
 # Invented insults, so that the test holds no real ones.
 INSULTS = ["grumblesnout", "mudbrain", "wobblehead"]
@@ -70,6 +70,12 @@ def test_toxic_documents_are_left_out_by_every_label(spark, tmp_path):
     assert kept.where("text like '%mudbrain%'").count() == 0
 
 
+def test_few_documents_without_a_label_are_moved_to_learn(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "'some text' AS text").unionByName(spark.sql("SELECT CAST(NULL AS long) AS doc_id, 'x' AS text"))
+    found = {r["doc_id"] for r in likely_marked(docs, docs.where("doc_id % 4 = 0").select("doc_id")).collect()}
+    assert found >= set(range(0, 20_000, 4)) and len(found) < 5_050
+
+
 def test_no_labels_and_no_documents(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
