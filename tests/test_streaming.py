@@ -307,3 +307,22 @@ def test_resolved_copy_leaves_out_no_batch_of_a_slower_reader(spark, run):
     cons.write_resolved(table)
     assert {k: v["n"] for k, v in _docs(table).items()} == {"a": 3, "b": 2}
     assert cons.newest_batches(table) == [1, cons.READER_BATCHES + 7]
+
+
+def test_local_checkpoints_are_written_without_a_process_for_each_file(spark, run, monkeypatch):
+    from pyspark.sql.streaming import DataStreamWriter
+
+    used, original = [], DataStreamWriter.start
+
+    def start(self, *args, **kwargs):
+        used.append(spark.conf.get(cons.CHECKPOINT_FILES, None))
+        return original(self, *args, **kwargs)
+
+    monkeypatch.setattr(DataStreamWriter, "start", start)
+    topic = MessageTable(f"{run}/topic")
+    write_message_files(_messages(spark, [("k", '{"_id":"k"}', 0, 1)]), topic, 0)
+    table = DocumentTable.create(spark, f"{run}/table")
+    cons.run_consumer(spark, topic, table, f"{run}/ckpt")
+    assert used == [cons.LOCAL_CHECKPOINT_FILES] and spark.conf.get(cons.CHECKPOINT_FILES, None) is None
+    cons.run_consumer(spark, topic, table, f"{run}/ckpt")  # a restart finds what was written
+    assert sorted(_docs(table)) == ["k"] and cons.batch_stats(table).count() == 1
